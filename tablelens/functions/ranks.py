@@ -143,14 +143,46 @@ def column_quartiles(df: DataFrame, cols: Sequence[str], values: dict[str, Colum
 def rank_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_rank") -> DataFrame:
     """Add the average rank (ties share the mean position, 1 = smallest) of each column's value.
 
-    NULL values get a NULL rank. Each column is joined to its distinct-value
-    ranks by value; the skew-aware join of adaptive execution splits hot values.
+    NULL values get a NULL rank. The ranks of all columns come from one
+    :func:`value_ranks` job; each column is then joined to its distinct-value
+    ranks by value (adaptive execution splits hot values in the join).
     """
+    ranks = value_ranks(to_long(df, cols), ["column_name"]).select(
+        "column_name", "value", (F.col("below") + (F.col("cnt") + 1) / 2.0).alias("_r"))
     out = df
     for c in cols:
-        ranks = value_ranks(to_long(df, [c]), ["column_name"]).select(
-            F.col("value").alias(f"__rv_{c}"), (F.col("below") + (F.col("cnt") + 1) / 2.0).alias(f"{c}{suffix}"),
-            F.col("n").alias(f"{c}{suffix}_n"),
-        )
-        out = out.join(ranks, clean_double(out, c) == F.col(f"__rv_{c}"), "left").drop(f"__rv_{c}")
+        rc = ranks.where(F.col("column_name") == c).select(F.col("value").alias(f"__rv_{c}"), F.col("_r").alias(f"{c}{suffix}"))
+        out = out.join(rc, clean_double(out, c) == F.col(f"__rv_{c}"), "left").drop(f"__rv_{c}")
     return out
+
+
+def pairwise_rank_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Pearson and Spearman correlation of each column pair over the rows where both are present.
+
+    Returns ``(pair, col_a, col_b, n, pearson, spearman)``. Ranks are average
+    ranks within each pair's complete rows; all pairs are ranked in one
+    :func:`value_ranks` job keyed by (pair, side).
+    """
+    parts = []
+    for k, (a, b) in enumerate(pairs):
+        parts.append(df.select(F.lit(k).alias("_p"), clean_double(df, a).alias("x"), clean_double(df, b).alias("y"))
+                     .na.drop("any", subset=["x", "y"]))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    long = rows.select("_p", F.inline(F.array(F.struct(F.lit("x").alias("side"), F.col("x").alias("value")),
+                                              F.struct(F.lit("y").alias("side"), F.col("y").alias("value")))))
+    vr = value_ranks(long, ["_p", "side"]).select("_p", "side", "value", (F.col("below") + (F.col("cnt") + 1) / 2.0).alias("r"))
+    rx = vr.where(F.col("side") == "x").select("_p", F.col("value").alias("x"), F.col("r").alias("rx"))
+    ry = vr.where(F.col("side") == "y").select("_p", F.col("value").alias("y"), F.col("r").alias("ry"))
+    j = rows.join(rx, ["_p", "x"]).join(ry, ["_p", "y"])
+    agg = j.groupBy("_p").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("pearson"), F.corr("rx", "ry").alias("spearman"))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+
+    def nn(c):
+        return F.when(~F.isnan(c), c)
+
+    return agg.select(F.col("_p").alias("pair"), F.element_at(names_a, F.col("_p") + 1).alias("col_a"),
+                      F.element_at(names_b, F.col("_p") + 1).alias("col_b"), "n",
+                      nn(F.col("pearson")).alias("pearson"), nn(F.col("spearman")).alias("spearman"))

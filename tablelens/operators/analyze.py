@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import clean_double, coerce_numeric, is_string, require_columns
-from tablelens.functions.ranks import quantiles_wide, rank_columns, to_long, value_ranks
+from tablelens.functions.ranks import pairwise_rank_correlations, quantiles_wide, rank_columns, to_long, value_ranks
 from tablelens.functions.special import chi2_sf_udf, r_p_value
 from tablelens.functions.stats import adjusted_kurt, adjusted_skew, column_moments
 from tablelens.operators.explore import _ranked, covariance_matrix, pairwise_correlations, value_counts
@@ -115,12 +115,8 @@ def spearman(df: DataFrame, cols: Sequence[str], listwise: bool = True) -> DataF
 def nonlinear_relationships(df: DataFrame, target: str, features: Sequence[str], gap_t: float = 0.2,
                             min_rows: int = 10) -> DataFrame:
     """Pearson vs Spearman of each feature with the target over pairwise-complete rows, with p-values."""
-    parts = []
-    for f in features:
-        pair = df.select(clean_double(df, f).alias("x"), clean_double(df, target).alias("y")).na.drop("any")
-        ranked = rank_columns(pair, ["x", "y"])
-        agg = ranked.agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("pr"), F.corr("x_rank", "y_rank").alias("sr"))
-        parts.append(agg.select(F.lit(f).alias("feature"), "n", "pr", "sr"))
+    rc = pairwise_rank_correlations(df, [(f, target) for f in features])
+    parts = [rc.select(F.col("col_a").alias("feature"), "n", F.col("pearson").alias("pr"), F.col("spearman").alias("sr"))]
     res = _union(parts).where(F.col("n") >= min_rows)
     pr = F.when(~F.isnan("pr"), F.col("pr"))
     sr = F.when(~F.isnan("sr"), F.col("sr"))
