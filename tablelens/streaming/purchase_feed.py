@@ -41,8 +41,10 @@ def run_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, out_di
              files_per_batch: int = 1, dedupe_horizon: str = "1 day") -> None:
     """Process every file now in ``landing_dir`` (then stop), continuing from ``checkpoint_dir``."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-              .select("purchase_id", "purchase_ts", "received_at", "purchase_amount", "channel"))
-    deduped = stream.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["purchase_id"])
+              .select("purchase_id", "purchase_ts", "received_at", "purchase_amount", "channel",
+                      # Watermarks need a zoned timestamp; the arrival time is only used for state expiry.
+                      F.col("received_at").cast("timestamp").alias("_arrival")))
+    deduped = stream.withWatermark("_arrival", dedupe_horizon).dropDuplicatesWithinWatermark(["purchase_id"])
     query = (deduped.writeStream.foreachBatch(lambda b, i: _write_partials(b, i, out_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
