@@ -38,3 +38,32 @@ PURCHASE_COLUMNS = [
 ]
 LOAN_TEXT_COLUMNS = ["loan_amount", "employment_status", "loan_purpose", "state", "product_category", "customer_segment",
                      "last_transaction_date", "is_defaulted", "branch_code", "notes"]
+
+# A decimal number with optional sign and exponent (RE2, full match).
+DECIMAL_FULL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMERIC_LIKE_FULL = r"(?i)[+-]?((([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)|nan|inf|infinity)"
+LOAN_NUMERIC_COLUMNS = [("loan_id", False), ("customer_id", False), ("age", True), ("income", True), ("credit_score", False),
+                        ("debt_ratio", True), ("num_accounts", False), ("interest_rate", True)]
+BRANCH_COLUMNS = [("branch_code", False), ("branch_name", False), ("state", False), ("region", False), ("lat", True),
+                  ("lon", True), ("opened_on", False)]
+
+
+def finite(col: str, is_float: bool) -> str:
+    """The column as double with NaN and infinities as NULL (floating columns)."""
+    if not is_float:
+        return f"CAST({col} AS DOUBLE)"
+    return f"(CASE WHEN isnan({col}) OR isinf({col}) THEN NULL ELSE {col} END)"
+
+PURCHASE_MEASURE_SQL = {"age": "CAST(age AS DOUBLE)", "income": "income", "quantity": "CAST(quantity AS DOUBLE)",
+                        "unit_price": "unit_price", "purchase_amount": "purchase_amount"}
+
+
+def pop_skew(x: str) -> str:
+    """Population skewness g1 from DuckDB's adjusted skewness."""
+    return f"(skewness({x}) * (count({x}) - 2) / sqrt(count({x}) * (count({x}) - 1.0)))"
+
+
+def values_long(table: str, cols: dict[str, str], extra: str = "") -> str:
+    """``(column_name, value)`` rows of several expressions, NULLs dropped."""
+    return union_all([f"SELECT '{c}' AS column_name, {e} AS value{extra} FROM {table} WHERE {e} IS NOT NULL"
+                      for c, e in cols.items()])
