@@ -385,3 +385,18 @@ WITH d AS (SELECT DISTINCT coalesce(region, 'nan') AS t FROM purchase_log),
      r AS (SELECT t, (dense_rank() OVER (ORDER BY t) - 1)::INT AS code FROM d)
 SELECT purchase_id, code AS region_code FROM purchase_log JOIN r ON coalesce(region, 'nan') = r.t
 """
+
+PURCHASES_FILL_FORWARD_SQL = """
+SELECT purchase_id, received_at,
+       coalesce(income, last_value(income IGNORE NULLS) OVER (ORDER BY received_at, purchase_id
+                                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS income
+FROM purchase_log
+"""
+
+PURCHASES_FILL_BACKWARD_SQL = """
+SELECT purchase_id, received_at,
+       coalesce(unit_price, first_value(unit_price IGNORE NULLS) OVER (ORDER BY received_at, purchase_id
+                                                                       ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+         AS unit_price
+FROM purchase_log
+"""

@@ -11,6 +11,7 @@ point and partition, never the rows.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -297,9 +298,9 @@ def time_ranges(df: DataFrame, date: str, value: str) -> DataFrame:
     last = df.agg(F.max(date).alias("last"))
     starts = last.select(F.inline(F.array(
         F.struct(F.lit("7d").alias("range_name"), (F.col("last") - F.expr("INTERVAL 7 DAYS")).alias("start")),
-        F.struct(F.lit("1m").alias("range_name"), F.add_months(F.col("last"), -1).cast("timestamp_ntz").alias("start")),
-        F.struct(F.lit("6m").alias("range_name"), F.add_months(F.col("last"), -6).cast("timestamp_ntz").alias("start")),
-        F.struct(F.lit("1y").alias("range_name"), F.add_months(F.col("last"), -12).cast("timestamp_ntz").alias("start")),
+        F.struct(F.lit("1m").alias("range_name"), (F.col("last") - F.expr("INTERVAL 1 MONTH")).alias("start")),
+        F.struct(F.lit("6m").alias("range_name"), (F.col("last") - F.expr("INTERVAL 6 MONTHS")).alias("start")),
+        F.struct(F.lit("1y").alias("range_name"), (F.col("last") - F.expr("INTERVAL 12 MONTHS")).alias("start")),
         F.struct(F.lit("all").alias("range_name"), F.lit(None).cast("timestamp_ntz").alias("start")))))
     row = starts.collect()
     aggs = []
@@ -531,8 +532,9 @@ def hierarchy_rollup(df: DataFrame, path: str, value: str, sep: str = "|", depth
     """Totals at every depth of a ``sep``-separated path, with parent ids and value-weighted colour."""
     v = F.regexp_replace(F.col(value), ",", "")
     num = F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), v.cast("double"))
-    parts = F.split(F.col(path), F.lit(sep), -1)
-    base = df.select(*[F.element_at(parts, i + 1).alias(f"l{i + 1}") for i in range(depth)], num.alias("v")).where(F.col("v").isNotNull())
+    parts = F.split(F.col(path), re.escape(sep), -1)
+    base = df.select(*[F.try_element_at(parts, F.lit(i + 1)).alias(f"l{i + 1}") for i in range(depth)], num.alias("v")).where(
+        F.col("v").isNotNull())
     levels = [f"l{i + 1}" for i in range(depth)]
     r = base.rollup(*levels).agg(F.sum("v").alias("value"), F.sum(F.col("v") * F.col("v")).alias("v2"), F.grouping_id().alias("gid"))
     d = F.lit(depth) - F.expr("bit_count(gid)")
