@@ -30,6 +30,20 @@ def _log(df: DataFrame, rows: list[tuple]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, LOG_SCHEMA)
 
 
+def _lazy_log(counts: DataFrame, rows: list[tuple[str, str | None, str | None, str]]) -> DataFrame:
+    """A log computed only when read: ``counts`` is a one-row aggregation, each log row names one of its columns."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.lit(col).cast("string").alias("column_name"),
+                 F.lit(detail).cast("string").alias("detail"), F.col(c).cast("bigint").alias("count"))
+        for step, col, detail, c in rows
+    ])))
+
+
+def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame to every row of ``df`` (broadcast on a constant key)."""
+    return df.withColumn("__k", F.lit(1)).join(F.broadcast(one_row.withColumn("__k", F.lit(1))), "__k").drop("__k")
+
+
 def _lit_double(v):
     return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
@@ -70,8 +84,7 @@ def fill_missing(df: DataFrame, strategy: str = "mean", columns: Sequence[str] |
         for c in cols:
             keep = keep & ~missing[c]
         out = df.where(keep)
-        dropped = df.count() - out.count()
-        return out, _log(df, [("drop_rows", None, None, dropped)])
+        return out, _lazy_log(df.agg(F.count_if(~keep).alias("d")), [("drop_rows", None, "dropped_rows", "d")])
 
     if strategy == "drop_cols":
         row = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(missing[c]).alias(f"m{i}") for i, c in enumerate(cols)]).first()
@@ -88,8 +101,8 @@ def fill_missing(df: DataFrame, strategy: str = "mean", columns: Sequence[str] |
                 out_cols.append(F.when(missing[f.name], F.lit(fill_value).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name))
             else:
                 out_cols.append(F.col(f.name))
-        counts = df.agg(*[F.count_if(missing[c]).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-        return df.select(out_cols), _log(df, [("constant", c, str(fill_value), counts[f"m{i}"]) for i, c in enumerate(cols)])
+        counts = df.agg(*[F.count_if(missing[c]).alias(f"m{i}") for i, c in enumerate(cols)])
+        return df.select(out_cols), _lazy_log(counts, [("constant", c, str(fill_value), f"m{i}") for i, c in enumerate(cols)])
 
     aggs = []
     for i, c in enumerate(cols):
@@ -167,10 +180,10 @@ def dedupe(df: DataFrame, subset: Sequence[str] | None = None, keep="first",
             out = g.select(*subset, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*cols)
     else:
         raise ValueError("keep must be 'first', 'last' or False")
-    original = df.count()
-    remaining = out.count()
-    log = _log(df, [("dedupe", None, "original_rows", original), ("dedupe", None, "removed_rows", original - remaining),
-                    ("dedupe", None, "remaining_rows", remaining)])
+    counts = _scalar_join(df.agg(F.count(F.lit(1)).alias("o")), out.agg(F.count(F.lit(1)).alias("r")))
+    counts = counts.select("o", "r", (F.col("o") - F.col("r")).alias("d"))
+    log = _lazy_log(counts, [("dedupe", None, "original_rows", "o"), ("dedupe", None, "removed_rows", "d"),
+                             ("dedupe", None, "remaining_rows", "r")])
     return out, log
 
 
@@ -259,8 +272,11 @@ def detect_outliers(df: DataFrame, columns: Sequence[str], method: str = "iqr",
     else:
         raise ValueError("method must be 'iqr' or 'zscore' (isolation forest: tablelens.operators.ml)")
     masks = {c: _outside(clean_double(df, c), *bounds[c]) for c in cols}
-    counts = df.agg(*[F.count_if(masks[c]).alias(f"o{i}") for i, c in enumerate(cols)]).first()
-    log_rows = [(f"{method}_{action}", c, f"[{bounds[c][0]}, {bounds[c][1]}]", counts[f"o{i}"]) for i, c in enumerate(cols)]
+    any_out = F.lit(False)
+    for c in cols:
+        any_out = any_out | masks[c]
+    counts = df.agg(*[F.count_if(masks[c]).alias(f"o{i}") for i, c in enumerate(cols)], F.count_if(any_out).alias("rows"))
+    log_rows = [(f"{method}_{action}", c, f"[{bounds[c][0]}, {bounds[c][1]}]", f"o{i}") for i, c in enumerate(cols)]
     if action == "flag":
         out = df.select("*", *[masks[c].cast("int").alias(f"{c}_outlier") for c in cols])
     elif action == "cap":
@@ -277,15 +293,11 @@ def detect_outliers(df: DataFrame, columns: Sequence[str], method: str = "iqr",
                 sel.append(F.col(c))
         out = df.select(sel)
     elif action == "remove":
-        any_out = F.lit(False)
-        for c in cols:
-            any_out = any_out | masks[c]
         out = df.where(~any_out)
-        removed = df.count() - out.count()
-        log_rows.append((f"{method}_remove", None, "removed_rows", removed))
     else:
         raise ValueError("action must be 'flag', 'cap' or 'remove'")
-    return out, _log(df, log_rows)
+    log_rows.append((f"{method}_{action}", None, "outlier_rows", "rows"))
+    return out, _lazy_log(counts, log_rows)
 
 
 def outlier_log(df: DataFrame, columns: Sequence[str], k: float = 1.5, max_null_share: float = 0.5) -> DataFrame:
@@ -429,10 +441,10 @@ def standardize_text_columns(df: DataFrame, columns: Sequence[str], title: bool
     require_columns(df, cols)
     fn = title_case if title else standardize_text
     new = {c: fn(F.col(c)) for c in cols}
-    counts = df.agg(*[F.count_if(F.col(c).isNotNull() & (new[c] != F.col(c))).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    counts = df.agg(*[F.count_if(F.col(c).isNotNull() & (new[c] != F.col(c))).alias(f"c{i}") for i, c in enumerate(cols)])
     out = df.select([new[f.name].alias(f.name) if f.name in cols else F.col(f.name) for f in df.schema.fields])
     step = "title_case" if title else "standardize_text"
-    return out, _log(df, [(step, c, "cells_changed", counts[f"c{i}"]) for i, c in enumerate(cols)])
+    return out, _lazy_log(counts, [(step, c, "cells_changed", f"c{i}") for i, c in enumerate(cols)])
 
 
 # ---------------------------------------------------------------- numeric transforms

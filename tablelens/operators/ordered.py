@@ -88,13 +88,15 @@ def fill_along(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], f
         else:
             out_cols.append(F.col(f.name))
     out = joined.select(out_cols)
-    before = df.agg(*[F.count_if(is_missing(df, c)).alias(f"b{i}") for i, c in enumerate(cols)]).first()
-    after = out.agg(*[F.count_if(is_missing(out, c)).alias(f"a{i}") for i, c in enumerate(cols)]).first()
+    # The log is computed only when read: filled = missing before - missing after, per column.
     step = "ffill" if forward else "bfill"
-    log = df.sparkSession.createDataFrame(
-        [(step, c, "filled", before[f"b{i}"] - after[f"a{i}"]) for i, c in enumerate(cols)]
-        + [(step, c, "still_missing", after[f"a{i}"]) for i, c in enumerate(cols)],
-        "step string, column_name string, detail string, count bigint")
+    counts = out.agg(*[F.count_if(is_missing(out, c)).alias(f"a{i}") for i, c in enumerate(cols)]).withColumn("_k", F.lit(1)).join(
+        F.broadcast(df.agg(*[F.count_if(is_missing(df, c)).alias(f"b{i}") for i, c in enumerate(cols)]).withColumn("_k", F.lit(1))), "_k")
+    log = counts.select(F.inline(F.array(*(
+        [F.struct(F.lit(step).alias("step"), F.lit(c).alias("column_name"), F.lit("filled").alias("detail"),
+                  (F.col(f"b{i}") - F.col(f"a{i}")).alias("count")) for i, c in enumerate(cols)]
+        + [F.struct(F.lit(step).alias("step"), F.lit(c).alias("column_name"), F.lit("still_missing").alias("detail"),
+                    F.col(f"a{i}").alias("count")) for i, c in enumerate(cols)]))))
     return out, log
 
 

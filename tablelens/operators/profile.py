@@ -66,13 +66,24 @@ def profile_overview(df: DataFrame) -> DataFrame:
 def duplicate_columns(df: DataFrame) -> DataFrame:
     """Columns whose text rendering equals an earlier column's on every row (NULL equals only NULL).
 
-    One aggregation of ``bool_and(a <=> b)`` over every earlier/later pair.
+    Pass 1 takes an order-independent fingerprint of every column (count of
+    NULLs and a sum of 31-bit value hashes); only pairs with equal fingerprints
+    can be equal, and pass 2 checks exactly those pairs row by row with
+    ``bool_and(a <=> b)``. Both passes are single aggregations.
     """
     cols = df.columns
     rendered = df.select([F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cols)])
-    pairs = [(i, j) for j in range(len(cols)) for i in range(j)]
+    spark = df.sparkSession
+    empty = spark.createDataFrame([], "column_name string, same_as string")
+    if len(cols) < 2:
+        return empty
+    fp = rendered.agg(*[F.count_if(F.col(f"c{i}").isNull()).alias(f"n{i}") for i in range(len(cols))],
+                      *[F.sum(F.pmod(F.xxhash64(F.col(f"c{i}")), F.lit(2147483647))).alias(f"h{i}")
+                        for i in range(len(cols))]).first()
+    key = [(fp[f"n{i}"], fp[f"h{i}"]) for i in range(len(cols))]
+    pairs = [(i, j) for j in range(len(cols)) for i in range(j) if key[i] == key[j]]
     if not pairs:
-        return df.sparkSession.createDataFrame([], "column_name string, same_as string")
+        return empty
     wide = rendered.agg(*[
         F.coalesce(F.bool_and(F.col(f"c{i}").eqNullSafe(F.col(f"c{j}"))), F.lit(True)).alias(f"e{i}_{j}")
         for i, j in pairs
@@ -282,30 +293,47 @@ def quality_flags(df: DataFrame) -> DataFrame:
             distinct_src = clean_double(df, c)
         else:
             distinct_src = v
-        aggs.append(F.count_distinct(distinct_src).alias(f"u{i}"))
-        flags.append(F.when(F.col(f"u{i}") <= 1, F.lit("constant_column")))
+        # At most one distinct non-null value <=> smallest equals largest: a plain min / max, no distinct count.
+        aggs += [F.min(distinct_src).alias(f"lo{i}"), F.max(distinct_src).alias(f"hi{i}")]
+        several = F.col(f"lo{i}") < F.col(f"hi{i}")
+        flags.append(F.when(~F.coalesce(several, F.lit(False)), F.lit("constant_column")))
         if isinstance(f.dataType, INTEGER_TYPES + FLOAT_TYPES + (T.DecimalType,)):
             fin = finite_double(df, c)
             aggs += [F.stddev_samp(fin).alias(f"sd{i}"), F.count(fin).alias(f"fn{i}")]
-            flags.append(F.when((F.col(f"u{i}") > 1) & (F.col(f"fn{i}") > 1) & (F.col(f"sd{i}") < 1e-9),
+            flags.append(F.when(F.coalesce(several, F.lit(False)) & (F.col(f"fn{i}") > 1) & (F.col(f"sd{i}") < 1e-9),
                                 F.lit("near_constant_numeric")))
         structs.append(F.struct(F.lit(c).alias("column_name"), F.array(*flags).alias("flags")))
     wide = df.agg(*aggs)
     return _inline(wide, structs).select("column_name", F.explode("flags").alias("flag")).where(F.col("flag").isNotNull())
 
 
-def candidate_keys(df: DataFrame, table_name: str) -> DataFrame:
-    """Columns with no NULL (NaN counts as NULL) and as many distinct values as rows; arrays and maps never qualify."""
+def candidate_keys(df: DataFrame, table_name: str, lg_k: int = 12) -> DataFrame:
+    """Columns with no NULL (NaN counts as NULL) and as many distinct values as rows; arrays and maps never qualify.
+
+    One pass counts missing values and sketches distinct counts (HyperLogLog,
+    mergeable across partitions); only columns without missing values whose
+    estimate is within 10 % of the row count get an exact distinct count.
+    """
     eligible = [f for f in df.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.MapType))]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(eligible):
-        aggs += [F.count_if(is_missing(df, f.name)).alias(f"m{i}"), F.count_distinct(F.col(f.name)).alias(f"u{i}")]
-    wide = df.agg(*aggs)
-    return _inline(wide, [
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                 ((F.col(f"m{i}") == 0) & (F.col(f"u{i}") == F.col("_rows"))).alias("ok"))
-        for i, f in enumerate(eligible)
-    ]).where("ok").drop("ok")
+    spark = df.sparkSession
+    schema = "table_name string, column_name string"
+
+    def sketch_input(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.StringType, T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BinaryType)):
+            return c
+        return c.cast("string")
+
+    first = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count_if(is_missing(df, f.name)).alias(f"m{i}") for i, f in enumerate(eligible)],
+                   *[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(f), lg_k)).alias(f"a{i}") for i, f in enumerate(eligible)]).first()
+    rows = first["_rows"]
+    maybe = [i for i, _ in enumerate(eligible) if first[f"m{i}"] == 0 and first[f"a{i}"] >= 0.9 * rows]
+    if not maybe or rows == 0:
+        return spark.createDataFrame([], schema)
+    exact = df.agg(*[F.count_distinct(F.col(eligible[i].name)).alias(f"u{i}") for i in maybe]).first()
+    keys = [(table_name, eligible[i].name) for i in maybe if exact[f"u{i}"] == rows]
+    return spark.createDataFrame(keys, schema)
 
 
 def feature_type(dt: T.DataType) -> str:
