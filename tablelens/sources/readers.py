@@ -161,7 +161,14 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     df = df.select(*cols)
     out = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, (T.StructType, T.MapType, T.ArrayType)):
+        if isinstance(f.dataType, T.StructType):
+            order = _nested_key_order(spark, path, f.name) or [x.name for x in f.dataType.fields]
+            names = [k for k in order if k in f.dataType.fieldNames()] + [
+                k for k in f.dataType.fieldNames() if k not in order]
+            rebuilt = F.when(F.col(f.name).isNull(), F.lit(None)).otherwise(
+                F.to_json(F.struct(*[F.col(f.name)[k].alias(k) for k in names]), {"ignoreNullFields": "false"}))
+            out.append(rebuilt.alias(f.name))
+        elif isinstance(f.dataType, (T.MapType, T.ArrayType)):
             out.append(F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f.name))
         else:
             out.append(F.col(f.name))
@@ -178,3 +185,12 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
             for c in df.columns
         ])
     return df
+
+
+def _nested_key_order(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Key order of the first non-null nested object ``column`` in the file (as written, not sorted)."""
+    record = F.regexp_replace(F.regexp_replace(F.col("value"), r"^\s*\[", ""), r"[,\]]\s*$", "")
+    obj = F.get_json_object(record, f"$.{column}")
+    row = (spark.read.text(path).select(F.json_object_keys(obj).alias("k")).where(F.col("k").isNotNull())
+           .limit(1).first())
+    return list(row["k"]) if row else []
