@@ -51,12 +51,18 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
     if not keys:
         raise ValueError("value_ranks needs at least one key column")
     counts = long_df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    probs = [i / buckets for i in range(1, buckets)]
+    steps = max(1, (max(2, buckets) - 1).bit_length())
+    probs = [i / 2 ** steps for i in range(1, 2 ** steps)]
     cuts = long_df.groupBy(*keys).agg(F.approx_percentile(F.col(value).cast("double"), probs, accuracy).alias("_cuts"))
-    bucketed = counts.join(cuts, keys).select(
-        *keys, value, "cnt",
-        F.size(F.filter("_cuts", lambda x: x < F.col(value))).alias("_b"),
-    )
+    bucketed = counts.join(cuts, keys)
+    # Bucket = number of cut points below the value, by binary search over the sorted cuts
+    # (log2(buckets) element lookups, each a plain expression kept in generated code).
+    bucketed = bucketed.withColumn("_b", F.lit(0))
+    for k in range(steps - 1, -1, -1):
+        step = 1 << k
+        bucketed = bucketed.withColumn(
+            "_b", F.when(F.element_at("_cuts", F.col("_b") + step) < F.col(value), F.col("_b") + step).otherwise(F.col("_b")))
+    bucketed = bucketed.select(*keys, value, "cnt", "_b")
     per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("cnt").alias("_tot"))
     kw = Window.partitionBy(*keys)
     prefix = per_bucket.select(
