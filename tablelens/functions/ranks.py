@@ -24,6 +24,15 @@ from pyspark.sql import functions as F
 from tablelens.functions.expressions import clean_double
 
 DEFAULT_BUCKETS = 64
+# Largest number of distinct values per key for which Spark's exact ``percentile`` aggregate (one value->count
+# map per key, merged in one task) is used; above it the bucketed ranks spread a key over many tasks.
+AGGREGATE_DISTINCT_LIMIT = 5_000_000
+
+
+def choose_method(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> str:
+    """``aggregate`` when every key has few enough distinct values, else ``ranked`` (one HLL pass)."""
+    est = long_df.groupBy(*keys).agg(F.approx_count_distinct(F.col(value), 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    return "aggregate" if (est or 0) <= AGGREGATE_DISTINCT_LIMIT else "ranked"
 
 
 def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), name: str = "column_name",
@@ -33,7 +42,7 @@ def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), name: s
     NULL values are dropped unless ``keep_null``.
     """
     values = values or {}
-    exprs = [(values.get(c, clean_double(df, c))).alias(f"__v{i}") for i, c in enumerate(cols)]
+    exprs = [((values[c] if c in values else clean_double(df, c))).alias(f"__v{i}") for i, c in enumerate(cols)]
     wide = df.select(*[F.col(i) for i in ids], *exprs)
     pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(f"__v{i}").alias(value)) for i, c in enumerate(cols)])
     out = wide.select(*ids, F.inline(pairs))
@@ -83,7 +92,7 @@ def average_rank(ranks: DataFrame) -> Column:
 
 
 def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                    value: str = "value", method: str = "aggregate") -> DataFrame:
+                    value: str = "value", method: str = "auto") -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
     Returns ``(keys..., p, q)``: for ``n`` values, position ``p*(n-1)`` and
@@ -93,10 +102,12 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
     ``method="aggregate"`` uses Spark's exact ``percentile`` aggregate: map-side
     value->count maps merged per key, so its memory is the number of distinct
     values of one key. ``method="ranked"`` uses :func:`value_ranks`, which
-    spreads even a single key's distinct values over many tasks; choose it for
-    columns with hundreds of millions of distinct values.
+    spreads even a single key's distinct values over many tasks. ``auto``
+    (default) estimates the distinct values per key first and picks.
     """
     keys = list(keys)
+    if method == "auto":
+        method = choose_method(long_df, keys, value)
     if method == "aggregate":
         probs = [float(p) for p in probs]
         agg = long_df.groupBy(*keys).agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs])).alias("_q"))
@@ -129,9 +140,11 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
 
 
 def quantiles_wide(long_df: DataFrame, keys: Sequence[str], named_probs: dict[str, float],
-                   value: str = "value", method: str = "aggregate") -> DataFrame:
+                   value: str = "value", method: str = "auto") -> DataFrame:
     """:func:`exact_quantiles` pivoted to one column per name: ``(keys..., name1, name2, ...)``."""
     probs = sorted(set(named_probs.values()))
+    if method == "auto":
+        method = choose_method(long_df, keys, value)
     if method == "aggregate":
         agg = long_df.groupBy(*keys).agg(F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
         return agg.select(*keys, *[F.col("_q")[probs.index(p)].alias(name) for name, p in named_probs.items()])
@@ -192,3 +205,19 @@ def pairwise_rank_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]])
     return agg.select(F.col("_p").alias("pair"), F.element_at(names_a, F.col("_p") + 1).alias("col_a"),
                       F.element_at(names_b, F.col("_p") + 1).alias("col_b"), "n",
                       nn(F.col("pearson")).alias("pearson"), nn(F.col("spearman")).alias("spearman"))
+
+
+def column_percentiles(df: DataFrame, values: dict[str, Column], probs: Sequence[float],
+                       method: str = "auto") -> dict[str, list[float | None]]:
+    """Exact percentiles of a few column expressions, collected as ``{name: [q for each p]}``.
+
+    The result is bounded (names x probabilities); the work runs through :func:`exact_quantiles`.
+    """
+    names = list(values)
+    probs = [float(p) for p in probs]
+    long = to_long(df, names, values=values)
+    q = exact_quantiles(long, ["column_name"], probs, method=method).collect()
+    out: dict[str, list[float | None]] = {n: [None] * len(probs) for n in names}
+    for r in q:
+        out[r["column_name"]][probs.index(r["p"])] = r["q"]
+    return out

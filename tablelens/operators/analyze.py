@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import clean_double, coerce_numeric, is_string, require_columns
-from tablelens.functions.ranks import pairwise_rank_correlations, quantiles_wide, rank_columns, to_long, value_ranks
+from tablelens.functions.ranks import (
+    column_percentiles, pairwise_rank_correlations, quantiles_wide, rank_columns, to_long, value_ranks,
+)
 from tablelens.functions.special import chi2_sf_udf, r_p_value
 from tablelens.functions.stats import adjusted_kurt, adjusted_skew, column_moments
 from tablelens.operators.explore import _ranked, covariance_matrix, pairwise_correlations, value_counts
@@ -136,8 +138,8 @@ def linear_importance(df: DataFrame, target: str, features: Sequence[str]) -> Da
     Only the (k+1) x (k+1) covariance matrix and medians reach the driver.
     """
     base = df.where(clean_double(df, target).isNotNull())
-    med = base.agg(*[F.percentile(clean_double(base, c), 0.5).alias(f"m{i}") for i, c in enumerate(features)]).first()
-    filled = base.select(*[F.coalesce(clean_double(base, c), F.lit(med[f"m{i}"])).alias(c) for i, c in enumerate(features)],
+    med = column_percentiles(base, {c: clean_double(base, c) for c in features}, [0.5])
+    filled = base.select(*[F.coalesce(clean_double(base, c), F.lit(med[c][0])).alias(c) for c in features],
                          clean_double(base, target).alias("__y"))
     n, means, cov = covariance_matrix(filled, list(features) + ["__y"], complete=False)
     k = len(features)
@@ -275,10 +277,10 @@ def quantile_tiers(df: DataFrame, value: str, n_tiers: int = 4, labels: Sequence
         f"Tier {i + 1} (Bottom)" if i == 0 else f"Tier {i + 1} (Top)" if i == n_tiers - 1 else f"Tier {i + 1}"
         for i in range(n_tiers)]
     probs = [i / n_tiers for i in range(n_tiers + 1)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count(v).alias("nn"), F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("e")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.count(v).alias("nn")).first()
     if row["n"] and (row["n"] - row["nn"]) / row["n"] > max_null_share:
         raise ValueError(f"column {value!r} is more than {int(max_null_share * 100)} % null after conversion")
-    edges = list(dict.fromkeys(row["e"] or []))
+    edges = list(dict.fromkeys(e for e in column_percentiles(df, {"v": v}, probs)["v"] if e is not None))
     if len(edges) - 1 != len(labels):
         raise ValueError(f"quantile edges of {value!r} repeat: {len(edges) - 1} tiers cannot take {len(labels)} labels")
     tier = F.lit(None).cast("string")
@@ -307,8 +309,9 @@ def category_numeric_ranking(df: DataFrame, cat: str, value: str, top_n: int = 2
     v = clean_double(df, value)
     # The top categories are at most ``top_n`` rows: a bounded broadcast semi join.
     sel = df.where(v.isNotNull()).join(F.broadcast(top), cat, "left_semi")
-    g = sel.groupBy(F.col(cat).alias("category")).agg(F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
-                                                      F.count(F.lit(1)).alias("count"))
+    stats = sel.groupBy(F.col(cat).alias("category")).agg(F.avg(v).alias("mean"), F.count(F.lit(1)).alias("count"))
+    med = quantiles_wide(sel.select(F.col(cat).alias("category"), v.alias("value")), ["category"], {"median": 0.5})
+    g = stats.join(med, "category").select("category", "mean", "median", "count")
     n = g.count()
     if n < 2:
         raise ValueError("category_numeric_ranking needs at least two categories with values")

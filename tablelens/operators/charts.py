@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import clean_double, require_columns
-from tablelens.functions.ranks import quantiles_wide, to_long
+from tablelens.functions.ranks import column_percentiles, quantiles_wide, to_long
 from tablelens.functions.special import f_sf_udf, norm_ppf, r_p_value, t_ppf
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -409,9 +409,9 @@ def residual_points(df: DataFrame, x: str, y: str, key: str) -> DataFrame:
                       fitted.alias("fitted"), (F.col("y") - fitted).alias("residual"))
     qs = [i / 100 for i in range(1, 100)]
     res = pts.select("residual")
-    st = res.agg(F.avg("residual").alias("m"), F.stddev_samp("residual").alias("s"),
-                 F.percentile("residual", F.array(*[F.lit(q) for q in qs])).alias("p")).first()
-    data = [("qq", None, i, None, None, float(st["p"][i - 1]), norm_ppf(i / 100), float(st["m"] + st["s"] * norm_ppf(i / 100)))
+    st = res.agg(F.avg("residual").alias("m"), F.stddev_samp("residual").alias("s")).first()
+    pq = column_percentiles(res, {"r": F.col("residual")}, qs)["r"]
+    data = [("qq", None, i, None, None, float(pq[i - 1]), norm_ppf(i / 100), float(st["m"] + st["s"] * norm_ppf(i / 100)))
             for i in range(1, 100)]
     qq = df.sparkSession.createDataFrame(data, f"kind string, {key} bigint, q int, fitted double, residual double, sample double, "
                                                "theoretical double, line double")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelens.functions.ranks import column_percentiles
 from tablelens.functions.expressions import (
     BOOL_TOKENS, FLOAT_TYPES, INTEGER_TYPES, TRUE_TOKENS, clean_double, coerce_numeric, is_missing, is_numeric,
     is_string, parse_date_text, require_columns, standardize_text, strip_ws, title_case,
@@ -105,12 +106,13 @@ def fill_missing(df: DataFrame, strategy: str = "mean", columns: Sequence[str] |
         return df.select(out_cols), _lazy_log(counts, [("constant", c, str(fill_value), f"m{i}") for i, c in enumerate(cols)])
 
     aggs = []
+    medians = column_percentiles(df, {c: clean_double(df, c) for c in cols}, [0.5]) if strategy == "median" else {}
     for i, c in enumerate(cols):
         aggs.append(F.count_if(missing[c]).alias(f"m{i}"))
         if strategy == "mean":
             aggs.append(F.avg(clean_double(df, c)).alias(f"v{i}"))
         elif strategy == "median":
-            aggs.append(F.percentile(clean_double(df, c), 0.5).alias(f"v{i}"))
+            aggs.append(_lit_double(medians[c][0]).alias(f"v{i}"))
         else:
             src = clean_double(df, c) if isinstance(df.schema[c].dataType, FLOAT_TYPES) else F.col(c)
             aggs.append(F.mode(src, True).alias(f"v{i}"))
@@ -221,12 +223,11 @@ def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5,
                values: dict[str, Column] | None = None) -> dict[str, tuple[float | None, float | None]]:
     """``{column: (lower, upper)}`` from exact quartiles of the non-null values (one aggregation)."""
     values = values or {}
-    row = df.agg(*[F.percentile(values.get(c, clean_double(df, c)), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}")
-                   for i, c in enumerate(cols)]).first()
+    qs = column_percentiles(df, {c: (values[c] if c in values else clean_double(df, c)) for c in cols}, [0.25, 0.75])
     out = {}
-    for i, c in enumerate(cols):
-        q = row[f"q{i}"]
-        if q is None or q[0] is None:
+    for c in cols:
+        q = qs[c]
+        if q[0] is None:
             out[c] = (None, None)
         else:
             iqr = q[1] - q[0]

@@ -171,16 +171,21 @@ def numeric_by_category(df: DataFrame, cat_cols: Sequence[str], num_cols: Sequen
     used = [c for c in cat_cols if card[c] <= max_card]
     parts = []
     for c in used:
-        g = df.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("category")).agg(*[
+        base = df.where(F.col(c).isNotNull())
+        g = base.groupBy(F.col(c).cast("string").alias("category")).agg(*[
             agg for k, n in enumerate(num_cols) for agg in (
-                F.avg(clean_double(df, n)).alias(f"m{k}"), F.percentile(clean_double(df, n), 0.5).alias(f"md{k}"),
-                F.stddev_samp(clean_double(df, n)).alias(f"s{k}"), F.count(clean_double(df, n)).alias(f"n{k}"))
+                F.avg(clean_double(df, n)).alias(f"m{k}"), F.stddev_samp(clean_double(df, n)).alias(f"s{k}"),
+                F.count(clean_double(df, n)).alias(f"n{k}"))
         ])
-        parts.append(g.select(F.lit(c).alias("category_column"), "category", F.inline(F.array(*[
-            F.struct(F.lit(n).alias("numeric_column"), F.round(f"m{k}", 4).alias("mean"), F.round(f"md{k}", 4).alias("median"),
+        long = to_long(base.withColumn("category", F.col(c).cast("string")), num_cols, ids=["category"], name="numeric_column")
+        med = quantiles_wide(long, ["category", "numeric_column"], {"median": 0.5})
+        stats = g.select(F.lit(c).alias("category_column"), "category", F.inline(F.array(*[
+            F.struct(F.lit(n).alias("numeric_column"), F.round(f"m{k}", 4).alias("mean"),
                      F.round(f"s{k}", 4).alias("std"), F.col(f"n{k}").alias("count"))
             for k, n in enumerate(num_cols)
-        ]))))
+        ])))
+        parts.append(stats.join(med, ["category", "numeric_column"], "left").select(
+            "category_column", "category", "numeric_column", "mean", F.round("median", 4).alias("median"), "std", "count"))
     if not parts:
         return df.sparkSession.createDataFrame([], "category_column string, category string, numeric_column string, "
                                                    "mean double, median double, std double, count bigint")
