@@ -83,6 +83,11 @@ def purchase_analysis_opportunities(spark, data_dir):
     return E.analysis_opportunities(purchases(spark, data_dir), PURCHASE_MEASURES)
 
 
+def purchase_eda_signals(spark, data_dir):
+    """Signals for the analyst: strong pairs, multicollinearity, skew, log candidates, outliers, cardinality."""
+    return E.eda_signals(purchases(spark, data_dir), PURCHASE_MEASURES, ["gender", "region", "channel", "coupon_code"])
+
+
 def loan_distributions(spark, data_dir):
     """Distribution shape of credit score, interest rate, number of accounts and age."""
     return A.characterize_distributions(loans(spark, data_dir), ["credit_score", "interest_rate", "num_accounts", "age"])

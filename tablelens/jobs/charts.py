@@ -61,6 +61,12 @@ def income_amount_scatter(spark, data_dir):
                            ["income", "purchase_amount"], 5000, key="purchase_id")
 
 
+def income_amount_by_channel_sample(spark, data_dir):
+    """At most 1,000 repeatable (income, amount) points per channel for a grouped scatter chart."""
+    return V.grouped_sample_points(_purchases(spark, data_dir), ["purchase_id", "income", "purchase_amount", "channel"],
+                                   ["income", "purchase_amount"], "channel", 1000, key="purchase_id")
+
+
 def income_amount_regression(spark, data_dir):
     """Least-squares line of amount on income."""
     return V.regression_line(_purchases(spark, data_dir), "income", "purchase_amount")

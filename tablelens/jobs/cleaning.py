@@ -13,7 +13,7 @@ from tablelens.functions.expressions import parse_date_text
 from tablelens.jobs.sqltext import LOAN_COLUMNS, PURCHASE_COLUMNS, WS_CLASS, missing, nn, strip, union_all
 from tablelens.operators import clean as C
 from tablelens.operators.ordered import row_blocks_missing
-from tablelens.session import table_path
+from tablelens.session import table_path, work_path
 from tablelens.sources.readers import read_parquet_ordered, read_table
 
 
@@ -70,9 +70,11 @@ def loans_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing share of every purchase column and whether it is dropped (share above one half)."""
+    """Missing share of every purchase column and whether it is dropped (share above one half); the table
+    without the dropped columns is written to the shared work folder."""
     df = _load(spark, data_dir, "purchase_log")
-    _, log = C.fill_missing(df, "drop_cols", list(df.columns), drop_threshold=0.5)
+    reduced, log = C.fill_missing(df, "drop_cols", list(df.columns), drop_threshold=0.5)
+    reduced.write.mode("overwrite").parquet(work_path(spark, "purchases-without-sparse-columns"))
     return log.select("column_name", F.col("detail").cast("double").alias("null_share"), (F.col("count") == 1).alias("dropped"))
 
 

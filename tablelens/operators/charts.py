@@ -155,6 +155,20 @@ def sample_points(df: DataFrame, cols: Sequence[str], required: Sequence[str], l
     return df.where(ok).select(*cols, h.alias("_h")).orderBy(*[F.col("_h")] + ([F.col(key)] if key else [])).limit(limit).drop("_h")
 
 
+def grouped_sample_points(df: DataFrame, cols: Sequence[str], required: Sequence[str], group: str,
+                          per_group: int = 1000, key: str | None = None, seed: int = 42) -> DataFrame:
+    """A repeatable stratified sample for grouped scatter charts: at most ``per_group`` rows of each group,
+    the smallest by a hash of the row. ``row_number() <= k`` lets Spark keep only the best rows per group
+    and partition before the shuffle, so a hot group never ships more than ``per_group`` rows per task."""
+    ok = F.col(group).isNotNull()
+    for c in required:
+        ok = ok & clean_double(df, c).isNotNull()
+    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
+    w = Window.partitionBy(group).orderBy(*([F.col("_h")] + ([F.col(key)] if key else [])))
+    picked = df.where(ok).select(*cols, *([group] if group not in cols else []), h.alias("_h"))
+    return picked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_group).drop("_h", "_r")
+
+
 def regression_line(df: DataFrame, x: str, y: str) -> DataFrame:
     """OLS slope / intercept, Pearson r and its p-value over complete pairs."""
     base = df.select(clean_double(df, x).alias("x"), clean_double(df, y).alias("y")).na.drop("any")

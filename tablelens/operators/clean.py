@@ -382,6 +382,27 @@ def auto_fix_dtypes(df: DataFrame, order_by: str, category_threshold: float = 0.
     return df.sparkSession.createDataFrame(data, "column_name string, new_type string")
 
 
+def apply_types(df: DataFrame, decisions: dict[str, str], date_format: str | None = None) -> DataFrame:
+    """Apply type decisions ``{column: numeric | datetime | category | boolean | unchanged}``: text to
+    double by the money rule, to timestamps by the date forms, to booleans by yes/no tokens; categories
+    stay text and are tagged in the column metadata."""
+    out = []
+    for f in df.schema.fields:
+        kind = decisions.get(f.name, "unchanged")
+        c = F.col(f.name)
+        if kind == "numeric":
+            out.append(coerce_numeric(c).alias(f.name))
+        elif kind == "datetime":
+            out.append(parse_date_text(c, date_format).alias(f.name))
+        elif kind == "boolean":
+            out.append(F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.lower(strip_ws(c)).isin(*TRUE_TOKENS)).alias(f.name))
+        elif kind == "category":
+            out.append(c.alias(f.name, metadata={"semantic": "category"}))
+        else:
+            out.append(c)
+    return df.select(out)
+
+
 _INT_RANGES = (("tinyint", -128, 127), ("smallint", -32768, 32767), ("int", -2147483648, 2147483647))
 
 

@@ -325,3 +325,34 @@ def analysis_opportunities(df: DataFrame, numeric_cols: Sequence[str], strong: f
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def eda_signals(df: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[str], strong: float = 0.6,
+                top: int = 10, vif_limit: float = 5.0, high_card: int = 50, id_ratio: float = 0.95) -> DataFrame:
+    """One row per (signal, column) an analyst acts on: strong correlations (top ``top`` pairs by |r|),
+    multicollinear columns (VIF above ``vif_limit``), skewed columns, log-transform candidates, columns
+    with IQR outliers, high-cardinality and identifier-like text columns. ``detail`` carries the figure."""
+    pairs = strong_pairs(df, numeric_cols, strong).where(F.col("rank") <= top)
+    parts = [pairs.select(F.lit("strong_correlation").alias("signal"), F.concat_ws("|", "col_a", "col_b").alias("column_name"),
+                          F.col("r").alias("detail"))]
+    if len(numeric_cols) >= 2:
+        parts.append(vif(df, numeric_cols, vif_limit).where("multicollinear").select(
+            F.lit("multicollinear").alias("signal"), "column_name", F.col("vif").alias("detail")))
+    flags = distribution_flags(df, numeric_cols)
+    parts.append(flags.where("skewed").select(F.lit("skewed").alias("signal"), "column_name", F.col("skewness").alias("detail")))
+    parts.append(flags.where("log_candidate").select(F.lit("log_candidate").alias("signal"), "column_name",
+                                                     F.col("skewness").alias("detail")))
+    parts.append(iqr_outlier_summary(df, numeric_cols).where("has_outliers").select(
+        F.lit("outliers").alias("signal"), "column_name", F.col("outlier_pct").alias("detail")))
+    if text_cols:
+        wide = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_distinct(F.col(c)).alias(f"u{i}") for i, c in enumerate(text_cols)])
+        card = _inline(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"u{i}").alias("u"), F.col("_n").alias("n"))
+                              for i, c in enumerate(text_cols)])
+        parts.append(card.where(F.col("u") >= high_card).select(F.lit("high_cardinality").alias("signal"), "column_name",
+                                                                 F.col("u").cast("double").alias("detail")))
+        parts.append(card.where((F.col("u") == F.col("n")) | (F.col("u") / F.col("n") >= id_ratio)).select(
+            F.lit("id_like").alias("signal"), "column_name", (F.col("u") / F.col("n")).alias("detail")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

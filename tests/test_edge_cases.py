@@ -206,3 +206,14 @@ def test_readers_from_hand_written_files(spark, tmp_path):
     with pytest.raises(ValueError):
         read_table(spark, str(tmp_path / "sheet.xlsx"))
     assert not os.path.exists(tmp_path / "sheet.xlsx")
+
+
+def test_apply_types(spark):
+    df = spark.createDataFrame([("$1,200", "2024-01-05", "Yes", "a"), ("(3)", "bad", "n", "b"), (None, None, None, None)],
+                               "m string, d string, b string, c string")
+    out = clean.apply_types(df, {"m": "numeric", "d": "datetime", "b": "boolean", "c": "category"})
+    rows = out.collect()
+    assert [r["m"] for r in rows] == [1200.0, -3.0, None]
+    assert [r["d"] for r in rows] == [dt.datetime(2024, 1, 5), None, None]
+    assert [r["b"] for r in rows] == [True, False, None]
+    assert out.schema["c"].metadata == {"semantic": "category"}

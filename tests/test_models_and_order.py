@@ -305,3 +305,21 @@ def test_analysis_opportunities(spark, sf_mid, purchases):
 
 def test_unicode_normalisation_is_not_applied_to_accents():
     assert unicodedata.normalize("NFC", "Élanville") == "Élanville"
+
+
+def test_grouped_scatter_sample(spark, sf_mid, purchases):
+    a = V.income_amount_by_channel_sample(spark, sf_mid).toPandas()
+    b = V.income_amount_by_channel_sample(spark, sf_mid).toPandas()
+    assert sorted(a["purchase_id"]) == sorted(b["purchase_id"])
+    eligible = purchases.dropna(subset=["income", "purchase_amount", "channel"])
+    for ch, n in eligible.groupby("channel").size().items():
+        assert (a["channel"] == ch).sum() == min(1000, n)
+    assert set(a["purchase_id"]) <= set(eligible["purchase_id"])
+
+
+def test_eda_signals_consistent(spark, sf_mid):
+    sig = A.purchase_eda_signals(spark, sf_mid).toPandas()
+    strong = A.purchase_strong_pairs(spark, sf_mid).toPandas()
+    assert set(sig[sig.signal == "strong_correlation"]["column_name"]) == {f"{a}|{b}" for a, b in zip(strong.col_a, strong.col_b)}
+    flags = A.purchase_distribution_flags(spark, sf_mid).toPandas()
+    assert set(sig[sig.signal == "skewed"]["column_name"]) == set(flags[flags.skewed]["column_name"])
