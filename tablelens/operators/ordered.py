@@ -37,20 +37,48 @@ def _numeric_key(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def with_bucket(df: DataFrame, order_by: Sequence[str], buckets: int = DEFAULT_BUCKETS, name: str = "_bucket") -> DataFrame:
-    """Add an order-preserving bucket number computed from cut points of the leading order column.
-
-    The cut points come from one ``approx_percentile`` job (``buckets - 1``
-    numbers); rows with a NULL leading key go to bucket 0, where they sort first.
+def with_bucket(df: DataFrame, order_by: Sequence[str], buckets: int = DEFAULT_BUCKETS, name: str = "_bucket",
+                sample_per_bucket: int = 200, seed: int = 7) -> DataFrame:
+    """Add an order-preserving bucket number from cut points on the whole order tuple.
+
+    A bounded random sample (about ``buckets * sample_per_bucket`` rows) is
+    sorted on the driver and every ``sample_per_bucket``-th tuple becomes a cut.
+    Because cuts are full tuples, a single leading value holding a large share of
+    the rows is still split by the following order columns. Each row finds its
+    bucket by binary search over the cuts (struct comparisons, log2 steps, all in
+    generated code). Only rows identical in every order column share a bucket
+    unconditionally.
     """
-    key = _numeric_key(df, order_by[0])
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.approx_percentile(key, probs, 10000).alias("c")).first()["c"] or []
-    cuts = sorted(set(cuts))
-    b = F.lit(0)
-    for cut in cuts:
-        b = b + F.when(key > F.lit(float(cut)), 1).otherwise(0)
-    return df.withColumn(name, F.coalesce(b, F.lit(0)))
+    order = list(order_by)
+    n = df.count()
+    if n == 0:
+        return df.withColumn(name, F.lit(0))
+    fraction = min(1.0, buckets * sample_per_bucket / n)
+    key = F.struct(*[F.col(c) for c in order])
+    sample = [r[0] for r in df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
+    step_size = max(1, len(sample) // buckets)
+    cuts = []
+    for i in range(step_size, len(sample), step_size):
+        if not cuts or tuple(sample[i]) != tuple(cuts[-1]):
+            cuts.append(sample[i])
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
+    steps = max(1, len(cuts).bit_length())
+    size = (1 << steps) - 1
+    types = [df.schema[c].dataType for c in order]
+
+    def lit_struct(row):
+        return F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(row, types, order)])
+
+    padded = [lit_struct(r) for r in cuts] + [lit_struct(cuts[-1])] * (size - len(cuts))
+    # Padding repeats the last cut, so positions past the real cuts never count as "below".
+    out = df.withColumn("__cuts", F.array(*padded)).withColumn(name, F.lit(0))
+    for k in range(steps - 1, -1, -1):
+        step = 1 << k
+        probe = F.element_at("__cuts", F.col(name) + step)
+        below = (probe < key) & ((F.col(name) + step) <= len(cuts))
+        out = out.withColumn(name, F.when(below, F.col(name) + step).otherwise(F.col(name)))
+    return out.drop("__cuts")
 
 
 def fill_along(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], forward: bool = True,

@@ -217,3 +217,21 @@ def test_apply_types(spark):
     assert [r["d"] for r in rows] == [dt.datetime(2024, 1, 5), None, None]
     assert [r["b"] for r in rows] == [True, False, None]
     assert out.schema["c"].metadata == {"semantic": "category"}
+
+
+def test_hot_leading_order_value_is_split_across_buckets(spark):
+    rng = np.random.default_rng(21)
+    n = 600
+    t = np.where(np.arange(n) < 300, pd.Timestamp("2024-05-01"), pd.Timestamp("2024-01-01") + pd.to_timedelta(np.arange(n), unit="h"))
+    v = rng.normal(size=n)
+    v[rng.random(n) < 0.4] = np.nan
+    pdf = pd.DataFrame({"id": rng.permutation(n), "t": pd.to_datetime(t), "v": v})
+    df = spark.createDataFrame(pdf).withColumn("t", F.col("t").cast("timestamp_ntz"))
+    tagged = ordered.with_bucket(df, ["t", "id"], buckets=8, sample_per_bucket=20)
+    hot = tagged.where(F.col("t") == F.lit(dt.datetime(2024, 5, 1))).select("_bucket").distinct().count()
+    assert hot > 1
+    out, _ = ordered.fill_along(df, ["v"], ["t", "id"], forward=True, buckets=8)
+    got = out.toPandas().sort_values(["t", "id"])["v"].to_numpy()
+    want = pdf.sort_values(["t", "id"])["v"].ffill().to_numpy()
+    np.testing.assert_array_equal(np.isnan(got), np.isnan(want))
+    np.testing.assert_allclose(got[~np.isnan(got)], want[~np.isnan(want)])
