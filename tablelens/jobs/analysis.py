@@ -83,6 +83,11 @@ def purchase_analysis_opportunities(spark, data_dir):
     return E.analysis_opportunities(purchases(spark, data_dir), PURCHASE_MEASURES)
 
 
+def purchase_correlation_clusters(spark, data_dir):
+    """Groups of purchase measures linked by strong correlations."""
+    return E.correlation_clusters(purchases(spark, data_dir), PURCHASE_MEASURES, 0.6)
+
+
 def purchase_eda_signals(spark, data_dir):
     """Signals for the analyst: strong pairs, multicollinearity, skew, log candidates, outliers, cardinality."""
     return E.eda_signals(purchases(spark, data_dir), PURCHASE_MEASURES, ["gender", "region", "channel", "coupon_code"])

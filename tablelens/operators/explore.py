@@ -356,3 +356,42 @@ def eda_signals(df: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def correlation_clusters(df: DataFrame, cols: Sequence[str], threshold: float = 0.6) -> DataFrame:
+    """Groups of linked columns: strong pairs are taken in |r| order and each joins the first group holding
+    either of its columns, else starts a new group. The pairs are at most k(k-1)/2 for k columns, so the
+    grouping runs on the collected pairs. Returns ``(cluster, position, column_name)``."""
+    pairs = strong_pairs(df, cols, threshold).orderBy("rank").select("col_a", "col_b").collect()
+    clusters: list[list[str]] = []
+    for a, b in pairs:
+        for group in clusters:
+            if a in group or b in group:
+                group.extend(c for c in (a, b) if c not in group)
+                break
+        else:
+            clusters.append([a, b])
+    data = [(i, j, c) for i, group in enumerate(clusters) for j, c in enumerate(group)]
+    return df.sparkSession.createDataFrame(data, "cluster int, position int, column_name string")
+
+
+def eda(df: DataFrame, numeric_cols: Sequence[str], categorical_cols: Sequence[str], max_card: int = 20) -> dict[str, DataFrame]:
+    """All exploratory tables of a table, keyed by name (each a lazy DataFrame unless noted by its operator)."""
+    from tablelens.operators.profile import dataset_summary
+
+    return {
+        "dataset_summary": dataset_summary(df),
+        "numeric_summary": numeric_summary(df, numeric_cols),
+        "categorical_summary": categorical_summary(df, categorical_cols),
+        "iqr_outliers": iqr_outlier_summary(df, numeric_cols),
+        "correlations": pearson_long(df, numeric_cols),
+        "strong_pairs": strong_pairs(df, numeric_cols),
+        "correlation_clusters": correlation_clusters(df, numeric_cols),
+        "numeric_by_category": numeric_by_category(df, categorical_cols, numeric_cols, max_card),
+        "contingency": contingency(df, categorical_cols, max_card) if len(categorical_cols) > 1 else None,
+        "vif": vif(df, numeric_cols),
+        "distribution_flags": distribution_flags(df, numeric_cols),
+        "normality": normality_jarque_bera(df, numeric_cols),
+        "analysis_opportunities": analysis_opportunities(df, numeric_cols),
+        "signals": eda_signals(df, numeric_cols, categorical_cols),
+    }

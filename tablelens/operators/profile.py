@@ -405,3 +405,20 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"), F.col(f"q{i}")[j].alias("value"))
         for i, c in enumerate(cols) for j, p in enumerate(probs)
     ])
+
+
+def profile(df: DataFrame, table_name: str, now: _dt.datetime, order_by: str | None = None) -> dict[str, DataFrame]:
+    """The whole data-quality profile of a raw table, keyed by section; ``order_by`` (file position)
+    enables the first-values type inference."""
+    out = {
+        "overview": profile_overview(df),
+        "completeness": profile_completeness(df),
+        "numeric": profile_numeric(df),
+        "categorical": profile_categorical(df),
+        "datetime": profile_datetime(df, now),
+        "quality_flags": quality_flags(df),
+        "candidate_keys": candidate_keys(df, table_name),
+    }
+    if order_by:
+        out["semantic_types"] = infer_semantic_types(df, order_by)
+    return out

@@ -235,3 +235,17 @@ def test_hot_leading_order_value_is_split_across_buckets(spark):
     want = pdf.sort_values(["t", "id"])["v"].ffill().to_numpy()
     np.testing.assert_array_equal(np.isnan(got), np.isnan(want))
     np.testing.assert_allclose(got[~np.isnan(got)], want[~np.isnan(want)])
+
+
+def test_correlation_clusters_and_bundles(spark):
+    rng = np.random.default_rng(2)
+    a = rng.normal(size=400)
+    pdf = pd.DataFrame({"a": a, "b": a * 2 + rng.normal(scale=0.1, size=400), "c": rng.normal(size=400),
+                        "d": -a + rng.normal(scale=0.2, size=400), "g": rng.choice(["x", "y"], 400)})
+    df = spark.createDataFrame(pdf)
+    cl = explore.correlation_clusters(df, ["a", "b", "c", "d"]).toPandas()
+    assert set(cl["column_name"]) == {"a", "b", "d"} and cl["cluster"].nunique() == 1
+    tables = explore.eda(df, ["a", "b", "c", "d"], ["g"])
+    assert tables["numeric_summary"].count() == 4 and tables["contingency"] is None
+    prof = profile.profile(df, "t", dt.datetime(2025, 1, 1))
+    assert prof["overview"].first()["row_count"] == 400
