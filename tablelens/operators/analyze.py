@@ -325,15 +325,18 @@ def category_numeric_ranking(df: DataFrame, cat: str, value: str, top_n: int = 2
 
 def categorical_dominance(df: DataFrame, cols: Sequence[str], top_n: int = 10, dominance_pct: float = 50.0) -> DataFrame:
     """Top values, dominance flag, normalised entropy and usefulness for grouping per text column."""
-    ranked = _ranked(value_counts(df, cols))
+    counts = value_counts(df, cols)
+    tot = counts.groupBy("column_name").agg(F.sum("count").alias("_nn"))
     p = F.col("count") / F.col("_nn")
-    per = ranked.groupBy("column_name").agg(
-        F.max("_k").cast("bigint").alias("n_unique"), F.max(p * 100).alias("top_share_pct"),
+    per = counts.join(F.broadcast(tot), "column_name").groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_unique"), F.max(p * 100).alias("top_share_pct"),
         F.sum(-p * F.log2(p + F.lit(1e-10))).alias("_h"))
     per = per.select("column_name", "n_unique", "top_share_pct", (F.col("top_share_pct") > dominance_pct).alias("dominant"),
                      F.when(F.col("n_unique") <= 1, F.lit(0.0)).otherwise(F.col("_h") / F.log2(F.col("n_unique"))).alias("entropy"))
     per = per.withColumn("useful", (F.col("n_unique") >= 2) & (F.col("n_unique") <= 30) & ~F.col("dominant"))
-    return ranked.where(F.col("rank") <= top_n).join(per, "column_name").select(
+    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").cast("binary"))
+    top = counts.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= top_n)
+    return top.join(F.broadcast(per), "column_name").select(
         "column_name", F.col("rank").cast("int"), "value", "count", "n_unique", "top_share_pct", "dominant", "entropy", "useful")
 
 

@@ -60,35 +60,49 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _ranked(counts: DataFrame) -> DataFrame:
-    """Rank values per column by count descending, then value ascending (binary order).
+def _ranked(counts: DataFrame, top: int | None = None) -> DataFrame:
+    """Rank values per column by count descending, then value ascending (binary order), with the
+    column's non-null total ``_nn`` and distinct count ``_k``.
 
-    The window is partitioned by column over distinct values only.
+    With ``top`` only the first ``top`` ranks are kept; the window then holds only
+    ``row_number`` under a ``<= top`` filter, which Spark turns into a per-partition
+    group limit before the shuffle. Totals come from a plain aggregate (one row per column).
     """
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").cast("binary"))
-    tot = Window.partitionBy("column_name")
-    return counts.select("*", F.row_number().over(w).alias("rank"), F.sum("count").over(tot).alias("_nn"),
-                         F.count(F.lit(1)).over(tot).alias("_k"))
+    ranked = counts.select("*", F.row_number().over(w).alias("rank"))
+    if top is not None:
+        ranked = ranked.where(F.col("rank") <= top)
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("_nn"), F.count(F.lit(1)).alias("_k"))
+    return ranked.join(F.broadcast(totals), "column_name")
+
+
+def _column_totals(counts: DataFrame) -> DataFrame:
+    """Per column: non-null total, distinct values, entropy in nats and the mode (ties by value)."""
+    tot = counts.groupBy("column_name").agg(F.sum("count").alias("_nn"))
+    p = F.col("count") / F.col("_nn")
+    return counts.join(F.broadcast(tot), "column_name").groupBy("column_name").agg(
+        F.first("_nn").alias("_nn"), F.count(F.lit(1)).alias("_k"), (-F.sum(p * F.ln(p))).alias("entropy"),
+        F.min_by("value", F.struct(-F.col("count"), F.col("value").cast("binary"))).alias("mode"),
+        F.max("count").alias("_top"))
 
 
 def categorical_summary(df: DataFrame, cols: Sequence[str], top_n: int = 5) -> DataFrame:
     """Top values with shares, mode, binary flag, null share and entropy (nats) per text column."""
     require_columns(df, cols)
-    ranked = _ranked(value_counts(df, cols))
-    p = F.col("count") / F.col("_nn")
-    per_col = ranked.groupBy("column_name").agg(
-        F.max("_k").alias("n_unique"), (-F.sum(p * F.ln(p))).alias("entropy"),
-        F.max_by("value", F.when(F.col("rank") == 1, F.lit(1))).alias("mode"),
-        F.max(F.when(F.col("rank") == 1, F.round(p * 100, 4))).alias("mode_pct"))
+    counts = value_counts(df, cols)
+    per_col = _column_totals(counts)
     nulls = _inline(df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)]),
                     [F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("null_count"), F.col("_n").alias("_rows"))
                      for i, c in enumerate(cols)])
-    top = ranked.where(F.col("rank") <= top_n)
+    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").cast("binary"))
+    top = counts.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= top_n)
     return top.join(per_col, "column_name").join(nulls, "column_name").select(
         "column_name", F.col("rank").cast("int"), "value", F.col("count").alias("value_count"),
         F.round(F.col("count") * 100.0 / F.col("_nn"), 4).alias("value_pct"),
-        F.col("n_unique").cast("bigint"), "null_count", F.round(F.col("null_count") * 100.0 / F.col("_rows"), 4).alias("null_pct"),
-        "mode", "mode_pct", (F.col("n_unique") == 2).alias("is_binary"), "entropy",
+        F.col("_k").cast("bigint").alias("n_unique"), "null_count",
+        F.round(F.col("null_count") * 100.0 / F.col("_rows"), 4).alias("null_pct"),
+        "mode", F.round(F.col("_top") * 100.0 / F.col("_nn"), 4).alias("mode_pct"), (F.col("_k") == 2).alias("is_binary"),
+        "entropy",
     )
 
 
