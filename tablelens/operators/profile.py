@@ -41,6 +41,22 @@ def _groupable(df: DataFrame) -> list[Column]:
             for f in df.schema.fields]
 
 
+def text_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value)`` rows for the non-null values of text columns (an unpivot, no shuffle)."""
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
+    return long.where(F.col("value").isNotNull())
+
+
+def text_fingerprint(c: Column) -> list[Column]:
+    """A 128-bit fingerprint of a text (two seeded 64-bit hashes) for counting distinct texts without
+    shuffling them; a collision among 10^12 distinct values has probability below 10^-14."""
+    return [F.xxhash64(c), F.xxhash64(c, F.lit("tablelens"))]
+
+
+def _names(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _ord int")
+
+
 def profile_overview(df: DataFrame) -> DataFrame:
     """Rows, columns, exact duplicate rows (NULLs and NaNs equal) and names that need quoting.
 
@@ -100,33 +116,32 @@ def duplicate_columns(df: DataFrame) -> DataFrame:
 
 def profile_completeness(df: DataFrame) -> DataFrame:
     """Missing values per column (NULL, or NaN in floating columns), 50/80 % flags,
-    blank-looking strings, and the number of rows missing in every column."""
+    blank-looking strings, and the number of rows missing in every column.
+
+    Null counts come from one narrow aggregation; the blank-value check runs on
+    the distinct values of the text columns.
+    """
     cols = df.columns
     miss = {c: is_missing(df, c) for c in cols}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(miss[c]).alias(f"n{i}"))
-        if isinstance(df.schema[c].dataType, T.StringType):
-            aggs.append(F.count_if(F.col(c).isNotNull() & (strip_ws(F.col(c)) == "")).alias(f"m{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"m{i}"))
     all_missing = miss[cols[0]]
     for c in cols[1:]:
         all_missing = all_missing & miss[c]
-    aggs.append(F.count_if(all_missing).alias("_all"))
-    wide = df.agg(*aggs)
-
-    def pct(i):
-        return F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(F.round(F.col(f"n{i}") * 100.0 / F.col("_rows"), 4))
-
-    return _inline(wide, [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"), pct(i).alias("null_pct"),
-            (pct(i) > 50).alias("above_50"), (pct(i) > 80).alias("above_80"),
-            (F.col(f"m{i}") > 0).alias("masked_null"), F.col("_all").alias("all_null_rows"),
-        )
-        for i, c in enumerate(cols)
-    ])
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(all_missing).alias("_all"),
+                  *[F.count_if(miss[c]).alias(f"n{i}") for i, c in enumerate(cols)])
+    text = _string_cols(df)
+    # Columns holding a blank-looking value: at most one name per text column, so collected and used as literals
+    # (joining after the wide aggregate would make the optimizer infer constraints from every missing test).
+    blank = set()
+    if text:
+        long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text])))
+        blank = {r[0] for r in long.where(F.col("value").rlike(r"(?U)^\s*$")).select("column_name").distinct().collect()}
+    counts = _inline(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
+                                     F.col("_rows").alias("_rows"), F.col("_all").alias("all_null_rows"),
+                                     F.lit(c in blank).alias("_blank"))
+                            for i, c in enumerate(cols)])
+    pct = F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(F.round(F.col("null_count") * 100.0 / F.col("_rows"), 4))
+    return counts.select("column_name", "null_count", pct.alias("null_pct"), (pct > 50).alias("above_50"),
+                         (pct > 80).alias("above_80"), F.coalesce("_blank", F.lit(False)).alias("masked_null"), "all_null_rows")
 
 
 def infer_semantic_types(df: DataFrame, order_by: str, sample: int = 100, date_share: float = 0.8) -> DataFrame:
@@ -216,38 +231,30 @@ def profile_numeric(df: DataFrame, iqr_k: float = 1.5) -> DataFrame:
 
 def profile_categorical(df: DataFrame) -> DataFrame:
     """Distinct values, binary / constant / identifier flags, numeric-like share and boolean-candidate flag
-    per text column (values compared exactly)."""
+    per text column (values compared exactly).
+
+    Text columns are unpivoted into one narrow frame and aggregated by column name; distinct values are
+    counted on 128-bit fingerprints of the texts, so long texts are never shuffled.
+    """
     cols = _string_cols(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_distinct(v).alias(f"u{i}"),
-            F.count_if(strip_ws(v).rlike(NUMERIC_LIKE_RE)).alias(f"x{i}"),
-            F.count_if(v.isNotNull() & ~F.lower(strip_ws(v)).isin(*BOOL_CANDIDATE_TOKENS)).alias(f"b{i}"),
-        ]
+    schema = ("column_name string, count_non_null bigint, unique_count bigint, unique_ratio double, is_binary boolean, "
+              "is_constant boolean, is_identifier boolean, numeric_like_ratio double, boolean_candidate boolean")
     if not cols:
-        return df.sparkSession.createDataFrame([], "column_name string, count_non_null bigint, unique_count bigint, "
-                                                   "unique_ratio double, is_binary boolean, is_constant boolean, "
-                                                   "is_identifier boolean, numeric_like_ratio double, "
-                                                   "boolean_candidate boolean")
-    wide = df.agg(*aggs)
-
-    def ratio(num, i):
-        return F.when(F.col(f"n{i}") == 0, F.lit(0.0)).otherwise(F.round(F.col(num) / F.col(f"n{i}"), 6))
-
-    return _inline(wide, [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count_non_null"), F.col(f"u{i}").alias("unique_count"),
-            ratio(f"u{i}", i).alias("unique_ratio"), (F.col(f"u{i}") == 2).alias("is_binary"),
-            (F.col(f"u{i}") <= 1).alias("is_constant"),
-            ((ratio(f"u{i}", i) > 0.98) & (F.col(f"u{i}") > 1)).alias("is_identifier"),
-            ratio(f"x{i}", i).alias("numeric_like_ratio"),
-            ((F.col(f"n{i}") > 0) & (F.col(f"b{i}") == 0)).alias("boolean_candidate"),
-        )
-        for i, c in enumerate(cols)
-    ])
+        return df.sparkSession.createDataFrame([], schema)
+    stripped = strip_ws(F.col("value"))
+    per = text_long(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(*text_fingerprint(F.col("value"))).alias("u"),
+        F.count_if(stripped.rlike(NUMERIC_LIKE_RE)).alias("x"),
+        F.count_if(~F.lower(stripped).isin(*BOOL_CANDIDATE_TOKENS)).alias("b"))
+    res = _names(df, cols).join(per, "column_name", "left")
+    n, u = F.coalesce("n", F.lit(0)).cast("bigint"), F.coalesce("u", F.lit(0)).cast("bigint")
+    ratio_u = F.when(n == 0, F.lit(0.0)).otherwise(F.round(u / n, 6))
+    return res.select(
+        "column_name", n.alias("count_non_null"), u.alias("unique_count"), ratio_u.alias("unique_ratio"),
+        (u == 2).alias("is_binary"), (u <= 1).alias("is_constant"), ((ratio_u > 0.98) & (u > 1)).alias("is_identifier"),
+        F.when(n == 0, F.lit(0.0)).otherwise(F.round(F.coalesce("x", F.lit(0)) / n, 6)).alias("numeric_like_ratio"),
+        ((n > 0) & (F.coalesce("b", F.lit(0)) == 0)).alias("boolean_candidate"),
+    )
 
 
 def profile_datetime(df: DataFrame, now: _dt.datetime) -> DataFrame:
@@ -270,41 +277,44 @@ def profile_datetime(df: DataFrame, now: _dt.datetime) -> DataFrame:
 
 
 def quality_flags(df: DataFrame) -> DataFrame:
-    """One row per raised (column, flag): mixed_types, whitespace_values, constant_column, near_constant_numeric."""
+    """One row per raised (column, flag): mixed_types, whitespace_values, constant_column, near_constant_numeric.
+
+    Constant columns are found with min / max (no distinct counts); text patterns are checked once per
+    distinct value.
+    """
     aggs, structs = [], []
     for i, f in enumerate(df.schema.fields):
         c = f.name
         v = F.col(c)
-        flags = []
-        if isinstance(f.dataType, T.StringType):
-            stripped = strip_ws(v)
-            aggs += [
-                F.count_if(stripped.rlike(DECIMAL_RE)).alias(f"num{i}"),
-                F.count_if(v.isNotNull() & (stripped != "") & ~stripped.rlike(DECIMAL_RE)).alias(f"txt{i}"),
-                F.count_if(v.isNotNull() & (stripped == "")).alias(f"ws{i}"),
-            ]
-            flags += [
-                F.when((F.col(f"num{i}") > 0) & (F.col(f"txt{i}") > 0), F.lit("mixed_types")),
-                F.when(F.col(f"ws{i}") > 0, F.lit("whitespace_values")),
-            ]
         if isinstance(f.dataType, (T.MapType,)):
-            distinct_src = F.to_json(v)
+            src = F.to_json(v)
         elif isinstance(f.dataType, FLOAT_TYPES):
-            distinct_src = clean_double(df, c)
+            src = clean_double(df, c)
         else:
-            distinct_src = v
-        # At most one distinct non-null value <=> smallest equals largest: a plain min / max, no distinct count.
-        aggs += [F.min(distinct_src).alias(f"lo{i}"), F.max(distinct_src).alias(f"hi{i}")]
-        several = F.col(f"lo{i}") < F.col(f"hi{i}")
-        flags.append(F.when(~F.coalesce(several, F.lit(False)), F.lit("constant_column")))
+            src = v
+        # At most one distinct non-null value <=> smallest equals largest.
+        aggs += [F.min(src).alias(f"lo{i}"), F.max(src).alias(f"hi{i}")]
+        several = F.coalesce(F.col(f"lo{i}") < F.col(f"hi{i}"), F.lit(False))
+        flags = [F.when(~several, F.lit("constant_column"))]
         if isinstance(f.dataType, INTEGER_TYPES + FLOAT_TYPES + (T.DecimalType,)):
             fin = finite_double(df, c)
             aggs += [F.stddev_samp(fin).alias(f"sd{i}"), F.count(fin).alias(f"fn{i}")]
-            flags.append(F.when(F.coalesce(several, F.lit(False)) & (F.col(f"fn{i}") > 1) & (F.col(f"sd{i}") < 1e-9),
-                                F.lit("near_constant_numeric")))
+            flags.append(F.when(several & (F.col(f"fn{i}") > 1) & (F.col(f"sd{i}") < 1e-9), F.lit("near_constant_numeric")))
         structs.append(F.struct(F.lit(c).alias("column_name"), F.array(*flags).alias("flags")))
     wide = df.agg(*aggs)
-    return _inline(wide, structs).select("column_name", F.explode("flags").alias("flag")).where(F.col("flag").isNotNull())
+    out = _inline(wide, structs).select("column_name", F.explode("flags").alias("flag")).where(F.col("flag").isNotNull())
+    text = _string_cols(df)
+    if text:
+        stripped = strip_ws(F.col("value"))
+        per = text_long(df, text).groupBy("column_name").agg(
+            F.count_if(stripped.rlike(DECIMAL_RE)).alias("num"),
+            F.count_if((stripped != "") & ~stripped.rlike(DECIMAL_RE)).alias("txt"),
+            F.count_if(stripped == "").alias("ws"))
+        text_flags = per.select("column_name", F.explode(F.array(
+            F.when((F.col("num") > 0) & (F.col("txt") > 0), F.lit("mixed_types")),
+            F.when(F.col("ws") > 0, F.lit("whitespace_values")))).alias("flag")).where(F.col("flag").isNotNull())
+        out = out.unionByName(text_flags)
+    return out
 
 
 def candidate_keys(df: DataFrame, table_name: str, lg_k: int = 12) -> DataFrame:
