@@ -231,10 +231,11 @@ def stacked_sums(df: DataFrame, x: str, stack: str, value: str, max_values: int
     v = clean_double(df, value)
     base = df.where(F.col(x).isNotNull() & F.col(stack).isNotNull()).select(
         F.col(x).cast("string").alias("x"), F.col(stack).cast("string").alias("stack"), v.alias("v"))
+    # Check the category counts before gathering them: the grid is built from at most ``max_values`` values a side.
+    for side in ("x", "stack"):
+        if base.select(side).distinct().limit(max_values + 1).count() > max_values:
+            raise ValueError(f"stacked_sums: more than {max_values} values in {side}")
     sets = base.agg(F.collect_set("x").alias("xs"), F.collect_set("stack").alias("ss"))
-    row = sets.select(F.size("xs").alias("a"), F.size("ss").alias("b")).first()
-    if row["a"] > max_values or row["b"] > max_values:
-        raise ValueError(f"stacked_sums: more than {max_values} categories")
     grid = sets.select(F.explode("xs").alias("x"), "ss").select("x", F.explode("ss").alias("stack"))
     tot = base.groupBy("x", "stack").agg(F.sum("v").alias("t"))
     res = grid.join(tot, ["x", "stack"], "left").select("x", "stack", F.coalesce("t", F.lit(0.0)).alias("total"))
