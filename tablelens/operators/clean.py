@@ -529,15 +529,18 @@ def one_hot(df: DataFrame, column: str, max_values: int = 1000, drop_first: bool
     return df.select(*rest, *[(txt == F.lit(v)).cast("double").alias(f"{column}_{v}") for v in keep])
 
 
-def label_encode(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
+def label_encode(df: DataFrame, column: str, out: str | None = None, max_values: int = 1_000_000) -> DataFrame:
     """Replace category text (NULL as 'nan') by its 0-based rank among the sorted distinct texts.
 
-    Distinct texts are ranked by a window over the distinct values only and
-    joined back; the join is broadcast by adaptive execution when small.
+    Distinct texts are ranked by one window over the distinct values only (checked to be at most
+    ``max_values``, so the single sorted partition stays bounded) and joined back; adaptive
+    execution broadcasts the code table when it is small.
     """
     require_columns(df, [column])
     out = out or column
     txt = _category_text(df, column)
+    if df.select(txt.alias("__t")).distinct().limit(max_values + 1).count() > max_values:
+        raise ValueError(f"column {column!r} has more than {max_values} distinct values to encode")
     from pyspark.sql import Window
 
     codes = df.select(txt.alias("__t")).distinct().select(
