@@ -249,3 +249,14 @@ def test_correlation_clusters_and_bundles(spark):
     assert tables["numeric_summary"].count() == 4 and tables["contingency"] is None
     prof = profile.profile(df, "t", dt.datetime(2025, 1, 1))
     assert prof["overview"].first()["row_count"] == 400
+
+
+def test_category_bounds_are_checked(spark):
+    from tablelens.operators import charts
+
+    df = spark.createDataFrame([(i, f"c{i}", "s", 1.0) for i in range(30)], "id int, c string, s string, v double")
+    with pytest.raises(ValueError):
+        clean.label_encode(df, "c", max_values=10)
+    with pytest.raises(ValueError):
+        charts.stacked_sums(df, "c", "s", "v", max_values=10)
+    assert clean.label_encode(df, "c", max_values=30).count() == 30
