@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 
 def cuts(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[tuple[int, int]]:

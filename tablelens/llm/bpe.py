@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of text columns.
 
-A text is normalised, cut into words, and each *different* word is encoded once
-per task: the symbols of all new words lie in one flat array, and every merge
+A text is normalised, cut into words, and words not seen before are
+encoded together: the symbols of all new words lie in one flat array, and every merge
 round finds the lowest-ranked pair of each word by binary search over the sorted
 pair keys. Documents are then joined from the cached word encodings, so the cost
 follows the vocabulary for merging and the text length only for lookups.
@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -29,9 +28,11 @@ from pyspark.sql import functions as F
 
 from tablelens.llm.batches import pieces
 
-#: Words held by one task; the cache starts anew beyond it, which bounds memory and changes no result.
-CACHED_WORDS = 400_000
-NO_RANK = np.iinfo(np.int64).max
+#: Words, with the marks around them, held by one task; the cache starts anew beyond it, which changes no result.
+CACHED_CHUNKS = 250_000
+#: White space to Python but not to the vocabulary's patterns.
+SEPARATORS = regex.compile("[\x1c-\x1f]")
+NO_RANK = np.iinfo(np.int32).max
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -61,14 +62,14 @@ class WordBpe:
         for name, i in [*ids.items(), *((t["content"], t["id"]) for t in added)]:
             self.names[i] = name
         letters = byte_letters()
-        self.inner = np.array([ids[c] for c in letters], dtype=np.int64)
-        self.final = np.array([ids[c + end] for c in letters], dtype=np.int64)
+        self.inner = np.array([ids[c] for c in letters], dtype=np.uint32)
+        self.final = np.array([ids[c + end] for c in letters], dtype=np.uint32)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.base = len(self.names)
-        keys = np.array([ids[a] * self.base + ids[b] for a, b in pairs], dtype=np.int64)
-        self.ranks = np.argsort(keys, kind="stable")
-        self.keys = keys[self.ranks]
-        self.merged = np.array([ids[a + b] for a, b in pairs], dtype=np.int64)
+        self.base = np.uint32(len(self.names))  # below 65,536, so that a pair fits 32 bits
+        keys = np.array([ids[a] * len(self.names) + ids[b] for a, b in pairs], dtype=np.uint32)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.ranks = keys[order], order.astype(np.int32)
+        self.merged = np.array([ids[a + b] for a, b in pairs], dtype=np.uint32)
         self.cache: dict[str, bytes] = {}
 
     def merge(self, words: list[str]) -> list[bytes]:
@@ -76,48 +77,58 @@ class WordBpe:
         raw = [w.encode("utf-8") for w in words]
         lengths = np.array([len(r) for r in raw])
         data = np.frombuffer(b"".join(raw), dtype=np.uint8)
-        symbols, word = self.inner[data], np.repeat(np.arange(len(raw)), lengths)
+        symbols, word = self.inner[data], np.repeat(np.arange(len(raw), dtype=np.int32), lengths)
         last = np.cumsum(lengths) - 1
         symbols[last] = self.final[data[last]]
+        rank, stale = np.full(len(symbols), NO_RANK, dtype=np.int32), np.arange(len(symbols) - 1)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            rank = np.full(len(symbols), NO_RANK)
-            keys = symbols[:-1] * self.base + symbols[1:]
+            keys = symbols[stale] * self.base + symbols[stale + 1]  # ranks of the pairs that the last round has changed
             slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = (self.keys[slot] == keys) & (word[:-1] == word[1:])
-            rank[:-1][known] = self.ranks[slot[known]]
+            known = (self.keys[slot] == keys) & (word[stale] == word[stale + 1])
+            rank[stale] = np.where(known, self.ranks[slot], NO_RANK)
+            first = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
-            open_ = best != NO_RANK
-            done.append((word[~open_], symbols[~open_]))
-            at = np.flatnonzero((rank == best) & open_)
+            stays = best != NO_RANK
+            done.append((word[~stays], symbols[~stays]))
+            at = np.flatnonzero((rank == best) & stays)
             if len(at):  # of overlapping equal pairs, as in "aaa", every other one merges, from the left
                 run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
                 at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
                 symbols[at] = self.merged[rank[at]]
-                open_[at + 1] = False
-            symbols, word = symbols[open_], word[open_]
+                stays[at + 1] = False
+            place = (np.cumsum(stays) - 1)[at]
+            symbols, word, rank = symbols[stays], word[stays], rank[stays]
+            rank[-1:] = NO_RANK
+            stale = np.concatenate([place, place[place > 0] - 1])
+            stale = stale[stale < len(symbols) - 1]
+            rank[place] = NO_RANK
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(word, kind="stable")
         ids, ends = symbols[order].astype("<u4"), np.cumsum(np.bincount(word, minlength=len(raw))) * 4
         flat = ids.tobytes()
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
-    def split(self, text: str) -> list[str]:
+    def chunks(self, text: str) -> list[str]:
+        """The lower-cased text parted by white space, where no token can reach across."""
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # each letter is lowered by itself
-        return self.words.findall(text.lower())
+        text = text.lower()
+        return self.words.findall(text) if SEPARATORS.search(text) else text.split()
 
-    def encode(self, texts: list[str | None], merge: Callable[[list[str]], list[bytes]] | None = None) -> list[bytes]:
-        """Ids of whole texts. ``merge`` encodes the words not seen before; the default is :meth:`merge`."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts."""
         parts = [self.specials.split(t) if t and "<" in t and self.specials else [t or ""] for t in texts]
-        words = [[w for p in ps for w in ([p] if p in self.special else self.split(p))] for ps in parts]
-        if len(self.cache) > CACHED_WORDS:
+        chunks = [[c for p in ps for c in ([p] if p in self.special else self.chunks(p))] for ps in parts]
+        if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
         self.cache.update(self.special)
-        if new := list(set(chain.from_iterable(words)).difference(self.cache)):
-            self.cache.update(zip(new, (merge or self.merge)(new), strict=True))
-        return [b"".join(map(self.cache.__getitem__, ws)) for ws in words]
+        if new := list(set(chain.from_iterable(chunks)).difference(self.cache)):
+            words = [[c] if c.isalpha() else self.words.findall(c) for c in new]
+            different = list(set(chain.from_iterable(words)))
+            ids = dict(zip(different, self.merge(different), strict=True)) if different else {}
+            self.cache.update((c, ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])) for c, ws in zip(new, words, strict=True))
+        return [b"".join(map(self.cache.__getitem__, cs)) for cs in chunks]
 
     def decode(self, ids: bytes | None) -> str:
         return " ".join(self.names[np.frombuffer(ids or b"", dtype="<u4")].tolist())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import bpe, fingerprints, quality, secrets, token_store, toxicity
+from tablelens.llm import bpe, fingerprints, near_duplicates, quality, secrets, token_store, toxicity
 from tablelens.session import table_path, work_path
 
 
@@ -78,3 +78,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic").where(~held_out)
     scored = toxicity.score(documents(spark, sf_dir).select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest document id."""
+    return near_duplicates.near_duplicate_groups(documents(spark, sf_dir))

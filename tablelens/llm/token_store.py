@@ -24,7 +24,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablelens.llm.batches import batch_pieces
 from tablelens.llm.bpe import word_bpe
@@ -68,18 +67,15 @@ def chunk_row(part: int, chunk: int, start: int, doc_ids: list, encoded: list[by
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, plane_bits: int = 8,
                  id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Encode every text with the ``tokenizers`` library, append ``end_id``, and write the chunks under ``path``."""
+    """Encode every text with a ``tokenizers`` vocabulary, append ``end_id``, and write the chunks under ``path``."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, library = word_bpe(vocabulary), Tokenizer.from_str(vocabulary)
+        bpe = word_bpe(vocabulary)
         part, chunk, start, size, doc_ids, encoded = TaskContext.get().partitionId(), 0, 0, 0, [], []
 
-        def library_ids(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, dtype="<u4").tobytes() for e in library.encode_batch_fast(words, add_special_tokens=False)]
-
         end = np.uint32(end_id).tobytes()
         for piece in batch_pieces(batches, "text"):
-            for doc_id, ids in zip(piece.column("id").to_pylist(), bpe.encode(piece.column("text").to_pylist(), library_ids), strict=True):
+            for doc_id, ids in zip(piece.column("id").to_pylist(), bpe.encode(piece.column("text").to_pylist()), strict=True):
                 doc_ids.append(doc_id)
                 encoded.append(ids + end)
                 size += len(encoded[-1]) // 4
