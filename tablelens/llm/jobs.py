@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import bpe, fingerprints, near_duplicates, quality, secrets, token_store, toxicity
+from tablelens.llm import bpe, contamination, fingerprints, licenses, near_duplicates, quality, secrets, token_store, toxicity
 from tablelens.session import table_path, work_path
 
 
@@ -83,3 +83,24 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest document id."""
     return near_duplicates.near_duplicate_groups(documents(spark, sf_dir))
+
+
+def benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test items as question and answer."""
+    question, answer = contamination.split_item(F.col("text"))
+    return spark.read.parquet(table_path(sf_dir, "benchmark")).select("item_id", question.alias("question"), answer.alias("answer"))
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a test item, with the item and how much of it they hold."""
+    return contamination.find_leaks(documents(spark, sf_dir), benchmark_items(spark, sf_dir))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences named or quoted in every document, with the number and places of the plain licence names."""
+    found = licenses.scan(documents(spark, sf_dir))
+    places = F.transform("phrases", lambda p: p.first_word)
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p.label))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
