@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import bpe, contamination, fingerprints, licenses, near_duplicates, quality, secrets, token_store, toxicity
+from tablelens.llm import bpe, contamination, fingerprints, licenses, near_duplicates, quality, repeats, secrets, token_store, toxicity
 from tablelens.session import table_path, work_path
 
 
@@ -104,3 +104,8 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p.label))), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document has stood in the corpus before (strings of 100 bytes), and a digest of what is left."""
+    return repeats.remove_repeats(documents(spark, sf_dir)).drop("kept")
