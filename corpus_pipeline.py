@@ -23,9 +23,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "semi").dropDuplicates(["doc_id"])
+    return first.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
