@@ -309,24 +309,17 @@ def series_long(df: DataFrame, key: str, date: str, values: Sequence[str]) -> Da
 
 def time_ranges(df: DataFrame, date: str, value: str) -> DataFrame:
     """Rows and value totals within look-back ranges (7 days, 1 / 6 months, 1 year, all) from the last time."""
-    v = clean_double(df, value)
-    last = df.agg(F.max(date).alias("last"))
-    starts = last.select(F.inline(F.array(
-        F.struct(F.lit("7d").alias("range_name"), (F.col("last") - F.expr("INTERVAL 7 DAYS")).alias("start")),
-        F.struct(F.lit("1m").alias("range_name"), (F.col("last") - F.expr("INTERVAL 1 MONTH")).alias("start")),
-        F.struct(F.lit("6m").alias("range_name"), (F.col("last") - F.expr("INTERVAL 6 MONTHS")).alias("start")),
-        F.struct(F.lit("1y").alias("range_name"), (F.col("last") - F.expr("INTERVAL 12 MONTHS")).alias("start")),
-        F.struct(F.lit("all").alias("range_name"), F.lit(None).cast("timestamp_ntz").alias("start")))))
-    row = starts.collect()
-    aggs = []
-    for r in row:
-        inside = F.col(date).isNotNull() if r["start"] is None else (F.col(date) >= F.lit(r["start"]).cast("timestamp_ntz"))
-        aggs += [F.count_if(inside).alias(f"n_{r['range_name']}"), F.sum(F.when(inside, v)).alias(f"t_{r['range_name']}")]
-    wide = df.agg(*aggs)
-    return _inline(wide, [F.struct(F.lit(r["range_name"]).alias("range_name"),
-                                   (F.lit(r["start"]).cast("timestamp_ntz") if r["start"] is not None else F.lit(None).cast("timestamp_ntz")).alias("start"),
-                                   F.col(f"n_{r['range_name']}").alias("n"), F.col(f"t_{r['range_name']}").alias("total"))
-                          for r in row])
+    v, at = clean_double(df, value), F.col(date).cast("timestamp_ntz")
+    steps = {"7d": "7 DAYS", "1m": "1 MONTH", "6m": "6 MONTHS", "1y": "12 MONTHS"}
+    # Starts travel as text, which no time zone shifts.
+    begins = df.agg(F.max(at).alias("last")).select(
+        *[(F.col("last") - F.expr(f"INTERVAL {step}")).cast("string").alias(name) for name, step in steps.items()]).first().asDict()
+    start = {name: F.lit(begins.get(name)).cast("timestamp_ntz") for name in [*steps, "all"]}
+    inside = {name: at >= start[name] for name in steps} | {"all": at.isNotNull()}
+    wide = df.agg(*[x for name in inside for x in (
+        F.count_if(inside[name]).alias(f"n_{name}"), F.sum(F.when(inside[name], v)).alias(f"t_{name}"))])
+    return _inline(wide, [F.struct(F.lit(name).alias("range_name"), start[name].alias("start"), F.col(f"n_{name}").alias("n"),
+                                   F.col(f"t_{name}").alias("total")) for name in inside])
 
 
 def _fill_ends(trend: np.ndarray, k: int) -> np.ndarray:

@@ -373,20 +373,27 @@ def eda_signals(df: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[
 
 
 def correlation_clusters(df: DataFrame, cols: Sequence[str], threshold: float = 0.6) -> DataFrame:
-    """Groups of linked columns: strong pairs are taken in |r| order and each joins the first group holding
-    either of its columns, else starts a new group. The pairs are at most k(k-1)/2 for k columns, so the
-    grouping runs on the collected pairs. Returns ``(cluster, position, column_name)``."""
-    pairs = strong_pairs(df, cols, threshold).orderBy("rank").select("col_a", "col_b").collect()
-    clusters: list[list[str]] = []
-    for a, b in pairs:
-        for group in clusters:
-            if a in group or b in group:
-                group.extend(c for c in (a, b) if c not in group)
-                break
-        else:
-            clusters.append([a, b])
-    data = [(i, j, c) for i, group in enumerate(clusters) for j, c in enumerate(group)]
-    return df.sparkSession.createDataFrame(data, "cluster int, position int, column_name string")
+    """Groups of columns that strong correlations connect, directly or through other columns.
+
+    Groups and the columns in them follow the order of ``cols``; a column without a strong correlation is in none. The
+    links are at most k(k-1)/2 for k columns, so they are followed on the driver. Returns ``(cluster, position, column_name)``.
+    """
+    neighbours: dict[str, set[str]] = {c: set() for c in cols}
+    for link in strong_pairs(df, cols, threshold).select("col_a", "col_b").collect():
+        neighbours[link["col_a"]].add(link["col_b"])
+        neighbours[link["col_b"]].add(link["col_a"])
+    rows, placed, number = [], set(), 0
+    for first in cols:
+        if first in placed or not neighbours[first]:
+            continue
+        reached, edge = {first}, {first}
+        while edge:
+            edge = set().union(*(neighbours[c] for c in edge)) - reached
+            reached |= edge
+        rows += [(number, i, c) for i, c in enumerate(c for c in cols if c in reached)]
+        placed |= reached
+        number += 1
+    return df.sparkSession.createDataFrame(rows, "cluster int, position int, column_name string")
 
 
 def eda(df: DataFrame, numeric_cols: Sequence[str], categorical_cols: Sequence[str], max_card: int = 20) -> dict[str, DataFrame]:

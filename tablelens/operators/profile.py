@@ -50,7 +50,7 @@ def text_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def text_fingerprint(c: Column) -> list[Column]:
     """A 128-bit fingerprint of a text (two seeded 64-bit hashes) for counting distinct texts without
     shuffling them; a collision among 10^12 distinct values has probability below 10^-14."""
-    return [F.xxhash64(c), F.xxhash64(c, F.lit("tablelens"))]
+    return [F.xxhash64(c), F.xxhash64(F.lit("tablelens"), c)]
 
 
 def _names(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -94,7 +94,7 @@ def duplicate_columns(df: DataFrame) -> DataFrame:
     if len(cols) < 2:
         return empty
     fp = rendered.agg(*[F.count_if(F.col(f"c{i}").isNull()).alias(f"n{i}") for i in range(len(cols))],
-                      *[F.sum(F.pmod(F.xxhash64(F.col(f"c{i}")), F.lit(2147483647))).alias(f"h{i}")
+                      *[F.sum(F.xxhash64(F.col(f"c{i}")).cast("decimal(20,0)")).alias(f"h{i}")
                         for i in range(len(cols))]).first()
     key = [(fp[f"n{i}"], fp[f"h{i}"]) for i in range(len(cols))]
     pairs = [(i, j) for j in range(len(cols)) for i in range(j) if key[i] == key[j]]
@@ -224,7 +224,7 @@ def profile_numeric(df: DataFrame, iqr_k: float = 1.5) -> DataFrame:
         F.when(some, F.round(F.col("negatives") / n, 6)).alias("negative_ratio"),
         F.coalesce(F.col("outlier_count"), F.lit(0)).cast("bigint").alias("outlier_count"),
         F.when(some, F.round(F.coalesce(F.col("outlier_count"), F.lit(0)) / n, 6)).otherwise(F.lit(0.0)).alias("outlier_ratio"),
-        F.col("inf_count").cast("bigint").alias("inf_count"),
+        F.when(some, F.col("inf_count")).otherwise(0).cast("bigint").alias("inf_count"),
     )
     return res
 
@@ -260,8 +260,8 @@ def profile_categorical(df: DataFrame) -> DataFrame:
 def profile_datetime(df: DataFrame, now: _dt.datetime) -> DataFrame:
     """Present, future-dated (after ``now``) and 1970-01-01 counts per timestamp / date column."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, TIME_TYPES)]
-    now_lit = F.lit(now).cast("timestamp_ntz")
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    now_lit = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")  # from text, which no time zone shifts
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("timestamp_ntz")

@@ -36,12 +36,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "table
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only when none is configured."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared checkpoint folder. Only a local session without one gets a folder of its own."""
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tablelens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

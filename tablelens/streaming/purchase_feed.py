@@ -1,14 +1,12 @@
 """Daily purchase figures from a purchase feed read as a stream.
 
 The feed is a folder of Parquet files that arrive in ``received_at`` order.
-``readStream`` picks them up a few files per micro-batch; replayed rows (exact
-copies, so equal in ``purchase_id`` and ``received_at``) are dropped by
-``dropDuplicatesWithinWatermark`` whose state is bounded by the watermark on
-``received_at``. Each micro-batch writes its per-day partial figures to a
-folder named after the batch id, so a retried batch overwrites only itself;
-the checkpoint records committed batches, so a restart neither loses nor
-double-counts rows. Late rows (event time long before arrival) simply update
-the partials of their day; the daily tables are sums over the partials.
+``readStream`` picks them up a few files per micro-batch. Each batch stores its
+purchases by day, in a folder named after the batch id, and then works out anew
+the figures of the days it has touched, counting every ``purchase_id`` once. So
+no purchase is lost however late it comes, replays change nothing, and the daily
+table follows the feed. A retried batch overwrites only what it wrote before, and
+the checkpoint records committed batches, so a restart loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -24,52 +22,48 @@ def _delay_micros() -> F.Column:
     return F.expr("timestampdiff(MICROSECOND, purchase_ts, received_at)")
 
 
-def _write_partials(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    day = F.to_date("purchase_ts").alias("day")
+def _update_days(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    spark, purchases, own = batch.sparkSession, f"{out_dir}/purchases", f"{out_dir}/purchases/batch={batch_id:012d}"
+    rows = batch.select("purchase_id", "purchase_amount", "channel", _delay_micros().alias("delay"), F.to_date("purchase_ts").alias("day"))
+    rows.where("day IS NOT NULL").write.mode("overwrite").partitionBy("day").parquet(own)
+    stored = spark.read.schema("purchase_id bigint, purchase_amount double, channel string, delay bigint, batch string, day date")
+    touched = [r["day"].isoformat() for r in stored.option("basePath", purchases).parquet(own).select("day").distinct().collect()]
+    days = stored.parquet(purchases).where(F.col("day").isin([F.lit(d).cast("date") for d in touched])) if touched else None
+    if days is None:
+        return
     amount = F.col("purchase_amount")
-    delay = _delay_micros()
-    totals = batch.groupBy(day).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(amount).alias("amount_total"), F.count(amount).alias("amount_n"),
-        F.count_if(amount < 0).alias("refunds"), F.count_if(delay > LATE_AFTER_SECONDS * 1_000_000).alias("late"),
-        F.max(delay).alias("max_delay_us"))
-    channels = batch.where(F.col("channel").isNotNull()).select(day, "channel").distinct()
-    totals.write.mode("overwrite").parquet(f"{out_dir}/partials/totals/batch={batch_id:012d}")
-    channels.write.mode("overwrite").parquet(f"{out_dir}/partials/channels/batch={batch_id:012d}")
+    figures = days.dropDuplicates(["day", "purchase_id"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(amount).alias("amount_total"), F.count_if(amount < 0).alias("refunds"),
+        F.count_distinct("channel").alias("channels"), F.count_if(F.col("delay") > LATE_AFTER_SECONDS * 1_000_000).alias("late"),
+        F.max("delay").alias("max_delay_us"))
+    figures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out_dir}/days")
 
 
 def run_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, out_dir: str, checkpoint_dir: str,
-             files_per_batch: int = 1, dedupe_horizon: str = "1 day") -> None:
+             files_per_batch: int = 1) -> None:
     """Process every file now in ``landing_dir`` (then stop), continuing from ``checkpoint_dir``."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-              .select("purchase_id", "purchase_ts", "received_at", "purchase_amount", "channel",
-                      # Watermarks need a zoned timestamp; the arrival time is only used for state expiry.
-                      F.col("received_at").cast("timestamp").alias("_arrival")))
-    deduped = stream.withWatermark("_arrival", dedupe_horizon).dropDuplicatesWithinWatermark(["purchase_id"])
-    query = (deduped.writeStream.foreachBatch(lambda b, i: _write_partials(b, i, out_dir))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    query = (stream.writeStream.foreachBatch(lambda b, i: _update_days(b, i, out_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def _days(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema("purchases bigint, amount_total double, refunds bigint, channels bigint, late bigint, "
+                             "max_delay_us bigint, day date").parquet(f"{out_dir}/days")
+
+
 def daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per day: distinct purchases, amount total (NULL when no amount), refunds and distinct channels."""
-    t = spark.read.parquet(f"{out_dir}/partials/totals")
-    c = spark.read.parquet(f"{out_dir}/partials/channels")
-    tot = t.groupBy("day").agg(F.sum("purchases").alias("purchases"), F.sum("amount_total").alias("amount_total"),
-                               F.sum("amount_n").alias("_n"), F.sum("refunds").alias("refunds"))
-    ch = c.groupBy("day").agg(F.count_distinct("channel").alias("channels"))
-    return tot.join(ch, "day", "left").select(
-        "day", F.col("purchases").cast("bigint"), F.when(F.col("_n") > 0, F.col("amount_total")).alias("amount_total"),
-        F.col("refunds").cast("bigint"), F.coalesce("channels", F.lit(0)).cast("bigint").alias("channels"))
+    return _days(spark, out_dir).select("day", "purchases", "amount_total", "refunds", "channels")
 
 
 def late_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per day: distinct purchases, late ones (arrived more than a day after the event), share and
     largest delay in whole seconds."""
-    t = spark.read.parquet(f"{out_dir}/partials/totals")
-    g = t.groupBy("day").agg(F.sum("purchases").alias("purchases"), F.sum("late").alias("late"), F.max("max_delay_us").alias("_d"))
-    return g.select("day", F.col("purchases").cast("bigint"), F.col("late").cast("bigint"),
-                    (F.col("late") * 100.0 / F.col("purchases")).alias("late_pct"),
-                    (F.col("_d") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"))
+    return _days(spark, out_dir).select(
+        "day", "purchases", "late", (F.col("late") * 100.0 / F.col("purchases")).alias("late_pct"),
+        (F.col("max_delay_us") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
