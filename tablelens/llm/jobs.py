@@ -50,8 +50,8 @@ def edited_document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     The copy keeps the first half of the text; the rest is replaced by the beginning of the next document.
     """
     docs = documents(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("fingerprint", fingerprints.fingerprint("text"))  # before rows are dealt, or Spark would deal them again
     rows, order = fingerprints.beside_next(docs, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = rows.withColumn("fingerprint", fingerprints.fingerprint("text"))
     rows = rows.withColumns({"next_text": F.lead("text").over(order), "next_fingerprint": F.lead("fingerprint").over(order)})
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
