@@ -147,7 +147,7 @@ def encode_ids(text: Column, vocabulary: str) -> Column:
         bpe = word_bpe(vocabulary)
         return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(bpe.encode(part.to_pylist()), pa.binary()) for part in pieces(texts))])
 
-    return encoded(text)
+    return encoded.asNondeterministic()(text)  # else Spark would encode again for every use of the ids
 
 
 def decode_ids(ids: Column, vocabulary: str) -> Column:
