@@ -3,8 +3,8 @@
 A text is normalised, cut into words, and words not seen before are
 encoded together: the symbols of all new words lie in one flat array, and every merge
 round finds the lowest-ranked pair of each word by binary search over the sorted
-pair keys. Documents are then joined from the cached word encodings, so the cost
-follows the vocabulary for merging and the text length only for lookups.
+pair keys. Arrow finds the different words of many texts and joins their cached ids
+to documents, so the cost follows the number of different words.
 
 The vocabulary is a ``tokenizers`` JSON file with a BPE model whose words end in
 a suffix (lower case, white space dropped, bytes written as printable letters).
@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +30,14 @@ from pyspark.sql import functions as F
 from tablelens.llm.batches import pieces
 
 #: Words, with the marks around them, held by one task; the cache starts anew beyond it, which changes no result.
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 600_000
+#: Text encoded together; each different word in it is looked up once.
+PIECE_BYTES = 4_000_000
 #: White space to Python but not to the vocabulary's patterns.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 NO_RANK = np.iinfo(np.int32).max
+#: Marks special tokens in the cache; no other chunk holds a space.
+SPECIAL = " "
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -70,8 +75,14 @@ class WordBpe:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([ids[a + b] for a, b in pairs], dtype=np.uint32)
+        self.first_ranks = np.stack([self.rank_of(np.add.outer(self.inner * self.base, second)) for second in (self.inner, self.final)])
         self.cache: dict[str, bytes] = {}
 
+    def rank_of(self, keys: np.ndarray) -> np.ndarray:
+        """Rank of each pair key by binary search; NO_RANK for pairs that never merge."""
+        slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[slot] == keys, self.ranks[slot], NO_RANK)
+
     def merge(self, words: list[str]) -> list[bytes]:
         """Ids of each word, merged together round by round."""
         raw = [w.encode("utf-8") for w in words]
@@ -80,13 +91,12 @@ class WordBpe:
         symbols, word = self.inner[data], np.repeat(np.arange(len(raw), dtype=np.int32), lengths)
         last = np.cumsum(lengths) - 1
         symbols[last] = self.final[data[last]]
-        rank, stale = np.full(len(symbols), NO_RANK, dtype=np.int32), np.arange(len(symbols) - 1)
+        ending = np.zeros(len(data), dtype=np.uint8)
+        ending[last] = 1
+        rank = np.append(self.first_ranks[ending[1:], data[:-1], data[1:]], np.int32(NO_RANK))  # pairs of single bytes
+        rank[last] = NO_RANK
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            keys = symbols[stale] * self.base + symbols[stale + 1]  # ranks of the pairs that the last round has changed
-            slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = (self.keys[slot] == keys) & (word[stale] == word[stale + 1])
-            rank[stale] = np.where(known, self.ranks[slot], NO_RANK)
             first = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
             stays = best != NO_RANK
@@ -103,6 +113,8 @@ class WordBpe:
             stale = np.concatenate([place, place[place > 0] - 1])
             stale = stale[stale < len(symbols) - 1]
             rank[place] = NO_RANK
+            stale = stale[word[stale] == word[stale + 1]]  # pairs that this round has changed
+            rank[stale] = self.rank_of(symbols[stale] * self.base + symbols[stale + 1])
         word, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(word, kind="stable")
         ids, ends = symbols[order].astype("<u4"), np.cumsum(np.bincount(word, minlength=len(raw))) * 4
@@ -116,19 +128,38 @@ class WordBpe:
         text = text.lower()
         return self.words.findall(text) if SEPARATORS.search(text) else text.split()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts."""
-        parts = [self.specials.split(t) if t and "<" in t and self.specials else [t or ""] for t in texts]
-        chunks = [[c for p in ps for c in ([p] if p in self.special else self.chunks(p))] for ps in parts]
+    def learn(self, chunks: list[str]) -> None:
+        """Put the ids of chunks not met before into the cache."""
+        mixed = {c: self.words.findall(c) for c in chunks if not c.isalpha()}
+        words = {c for c in chunks if c.isalpha()}.union(chain.from_iterable(mixed.values()))
+        if new := [w for w in words if w not in self.cache]:
+            self.cache.update(zip(new, self.merge(new), strict=True))
+        self.cache.update((c, b"".join([self.cache[w] for w in ws])) for c, ws in mixed.items() if len(ws) != 1)
+
+    def encode_array(self, texts: list[str | None]) -> pa.Array:
+        """Ids of whole texts, as a binary array. Each different chunk is looked up once; Arrow puts the ids in their places."""
+        chunks: list[str] = []
+        ends = [0]
+        for text in texts:
+            if text and self.specials and "<" in text:
+                for part in self.specials.split(text):
+                    chunks += [SPECIAL + part] if part in self.special else self.chunks(part)
+            elif text:
+                chunks += self.chunks(text)
+            ends.append(len(chunks))
         if len(self.cache) > CACHED_CHUNKS:
             self.cache.clear()
-        self.cache.update(self.special)
-        if new := list(set(chain.from_iterable(chunks)).difference(self.cache)):
-            words = [[c] if c.isalpha() else self.words.findall(c) for c in new]
-            different = list(set(chain.from_iterable(words)))
-            ids = dict(zip(different, self.merge(different), strict=True)) if different else {}
-            self.cache.update((c, ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws])) for c, ws in zip(new, words, strict=True))
-        return [b"".join(map(self.cache.__getitem__, cs)) for cs in chunks]
+        self.cache.update((SPECIAL + name, i) for name, i in self.special.items())
+        places = pa.array(chunks, pa.string()).dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [c for c in different if c not in self.cache]:
+            self.learn(new)
+        ids = pa.array([self.cache[c] for c in different], pa.binary()).take(places.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids), b"")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts."""
+        return self.encode_array(texts).to_pylist()
 
     def decode(self, ids: bytes | None) -> str:
         return " ".join(self.names[np.frombuffer(ids or b"", dtype="<u4")].tolist())
@@ -145,7 +176,7 @@ def encode_ids(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         bpe = word_bpe(vocabulary)
-        return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(bpe.encode(part.to_pylist()), pa.binary()) for part in pieces(texts))])
+        return pa.concat_arrays([pa.array([], pa.binary()), *(bpe.encode_array(part.to_pylist()) for part in pieces(texts, PIECE_BYTES))])
 
     return encoded.asNondeterministic()(text)  # else Spark would encode again for every use of the ids
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.batches import batch_pieces
-from tablelens.llm.bpe import word_bpe
+from tablelens.llm.bpe import PIECE_BYTES, word_bpe
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 4 * BLOCK_IDS
@@ -74,7 +74,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, p
         part, chunk, start, size, doc_ids, encoded = TaskContext.get().partitionId(), 0, 0, 0, [], []
 
         end = np.uint32(end_id).tobytes()
-        for piece in batch_pieces(batches, "text"):
+        for piece in batch_pieces(batches, "text", PIECE_BYTES):
             for doc_id, ids in zip(piece.column("id").to_pylist(), bpe.encode(piece.column("text").to_pylist()), strict=True):
                 doc_ids.append(doc_id)
                 encoded.append(ids + end)
