@@ -12,10 +12,13 @@ sampled at equal places and a sample of one place in 35 is enough:
    bytes) and the name of its surroundings (hash of all bytes that the run's strings cover).
 2. *Names.* A name that comes up once rules out the whole run. Equal surroundings mean equal strings: all such runs but
    the first are repeats.
-3. *Merge.* Where one name has different surroundings, the first run of each is compared string by string.
+3. *Merge.* Where one name has different surroundings, the first run of each is cut into blocks of ``BLOCK`` starts,
+   which are named and compared in the same way by the bytes that all strings of a block share. Only blocks that are
+   still unclear, at the ends of a repeat, are compared string by string.
 
-Texts move only once, to meet the places found in them. A document is its id and its text, so rows that repeat both are
-one document and get the same result. A NULL id comes before all others; a NULL text is empty.
+Each comparison is one shuffle of hashes, sorted by name, so a name of many rows streams through its task. A document is
+its id and its text, so rows that repeat both are one document and get the same result. A NULL id comes before all
+others; a NULL text is empty.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm.batches import batch_pieces
@@ -35,8 +38,10 @@ from tablelens.session import work_path
 LENGTH = 100
 WORD = 32
 PLACE_BITS = np.uint64(24)
-RUNS = "doc bigint, version bigint, start int, n int, name bigint, around bigint"
-STRINGS = "doc bigint, version bigint, start int, name bigint, string bigint"
+BLOCK = 8
+#: ``ahead``: bytes from the first start of a run to its sampled place.
+RUNS = "doc bigint, version int, start int, n tinyint, ahead tinyint, name bigint, around bigint"
+BLOCKS = "doc bigint, version int, start int, n tinyint, name bigint, around bigint, strings array<bigint>"
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
 
 
@@ -63,9 +68,9 @@ def window_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, start within it, number of starts, name, surroundings) for texts that lie one after another in ``data``."""
+    """(text, start within it, number of starts, bytes to the place, name, surroundings) for texts that lie one after another in ``data``."""
     if len(data) < LENGTH:
-        return tuple(np.empty(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.empty(0, dtype=np.int64) for _ in range(6))
     hashes = Hashes(data)
     words = hashes.of(slice(0, len(data) - WORD + 1), slice(WORD, len(data) + 1))
     place = np.arange(len(words), dtype=np.uint64)
@@ -78,7 +83,8 @@ def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.flatnonzero(inside & ((np.diff(sample, append=-1) != 0) | np.append(~inside[1:], True)))
     around = mix(hashes.of(first, last + LENGTH) ^ ((sample[first] - first) * 256 + last - first).astype(np.uint64))
     begins = np.concatenate([[0], ends[:-1]])
-    return text[first], first - begins[text[first]], last - first + 1, words[sample[first]].view(np.int64), around.view(np.int64)
+    return (text[first], first - begins[text[first]], last - first + 1, sample[first] - first,
+            words[sample[first]].view(np.int64), around.view(np.int64))
 
 
 def runs_of(docs: DataFrame) -> DataFrame:
@@ -86,30 +92,58 @@ def runs_of(docs: DataFrame) -> DataFrame:
         for piece in batch_pieces(batches, "text"):
             raw = [t.encode("utf-8") for t in piece.column("text").to_pylist()]
             text, *rest = sampled_runs(np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([len(r) for r in raw]))
-            kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
+            kinds = (pa.int32(), pa.int8(), pa.int8(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [piece.column(c).take(pa.array(text)) for c in ("doc", "version")] + [pa.array(r, k) for r, k in zip(rest, kinds, strict=True)],
-                names=["doc", "version", "start", "n", "name", "around"])
+                names=["doc", "version", "start", "n", "ahead", "name", "around"])
 
     return docs.mapInArrow(rows, RUNS)
 
 
-def strings_of(docs: DataFrame) -> DataFrame:
-    """Every single string of the runs listed in ``runs`` (start, n, name) of each document."""
+def blocks(data: np.ndarray, start: np.ndarray, n: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, number of starts, name, surroundings, hashes of all strings) of the blocks of the given runs.
+
+    Blocks are counted from the sampled place backwards, so equal strings lie in equal blocks wherever their runs end.
+    """
+    hashes = Hashes(data)
+    run = np.repeat(np.arange(len(n)), n)
+    starts = np.arange(len(run)) - np.repeat(np.cumsum(n) - n - start, n)
+    place = (start + ahead)[run]
+    number = (place - starts) // BLOCK
+    first = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0))
+    size = np.diff(first, append=len(run))
+    begin, latest = starts[first], (place - number * BLOCK)[first]
+    name = mix(hashes.of(latest, latest - BLOCK + 1 + LENGTH) ^ number[first].astype(np.uint64))
+    around = mix(hashes.of(begin, begin + size - 1 + LENGTH) ^ ((latest - begin) * 256 + size).astype(np.uint64))
+    return begin, size, name.view(np.int64), around.view(np.int64), hashes.of(starts, starts + LENGTH).view(np.int64)
+
+
+def blocks_of(docs: DataFrame) -> DataFrame:
+    """The blocks of the runs listed in ``runs`` (start, n, ahead) of each document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batch_pieces(batches, "text"):
             for row in piece.to_pylist():
-                hashes = Hashes(np.frombuffer(row["text"].encode("utf-8"), dtype=np.uint8))
-                n = np.array([r["n"] for r in row["runs"]])
-                start = np.repeat([r["start"] for r in row["runs"]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                string = hashes.of(start, start + LENGTH).view(np.int64)
+                runs = np.array([(r["start"], r["n"], r["ahead"]) for r in row["runs"]], dtype=np.int64).T
+                begin, size, name, around, strings = blocks(np.frombuffer(row["text"].encode("utf-8"), dtype=np.uint8), *runs)
+                ends = pa.array(np.append(0, np.cumsum(size)), pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(start), row["doc"])), pa.array(np.full(len(start), row["version"])), pa.array(start, pa.int32()),
-                    pa.array(np.repeat([r["name"] for r in row["runs"]], n)), pa.array(string),
-                ], names=["doc", "version", "start", "name", "string"])
+                    pa.array(np.full(len(begin), row["doc"])), pa.array(np.full(len(begin), row["version"]), pa.int32()), pa.array(begin, pa.int32()),
+                    pa.array(size, pa.int8()), pa.array(name), pa.array(around), pa.ListArray.from_arrays(ends, pa.array(strings)),
+                ], names=["doc", "version", "start", "n", "name", "around", "strings"])
+
+    return docs.mapInArrow(rows, BLOCKS)
+
 
-    return docs.mapInArrow(rows, STRINGS)
+def compared(rows: DataFrame) -> DataFrame:
+    """Rows that repeat an earlier one (``later``), and the first of each surroundings where a name has several."""
+    place = F.struct("doc", "version", "start")
+    same_name = Window.partitionBy("name").orderBy("around", "doc", "version", "start")
+    whole = same_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_rows = Window.partitionBy("name", "around").orderBy("doc", "version", "start")
+    rows = rows.withColumn("several", F.first("around").over(whole) != F.last("around").over(whole))
+    rows = rows.withColumn("later", place != F.first(place).over(same_rows))
+    return rows.where("later OR several").drop("name", "around", "several")
 
 
 def cut(text: bytes, runs: list[dict]) -> tuple[int, int, bytes]:
@@ -133,21 +167,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
-                        F.xxhash64(text).alias("version"), text.alias("text"))
+                        F.hash(text).alias("version"), text.alias("text"))
     key, place = ["doc", "version"], F.struct("doc", "version", "start")
-    runs = runs_of(texts.select(*key, "text"))
-    repeated = runs.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    runs = stored(runs.join(repeated, "name"), "runs")
-    firsts = stored(runs.groupBy("name", "around").agg(F.min(place).alias("first")), "firsts")
-    several = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("name")
-    later = runs.join(firsts, ["name", "around"]).where(place != F.col("first")).select(*key, "start", "n")
-    unclear = firsts.join(several, "name").select("name", "around", "first.*").join(runs, ["name", "around", *key, "start"])
-
-    asked = unclear.groupBy(*key).agg(F.collect_list(F.struct("start", "n", "name")).alias("runs"))
-    strings = stored(strings_of(texts.select(*key, "text").join(asked, key)), "strings")
-    first_strings = strings.groupBy("name", "string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later_strings = strings.join(first_strings, ["name", "string"]).where(place != F.col("first")).select(*key, "start", F.lit(1).alias("n"))
-    found = later.union(later_strings).groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    runs = stored(compared(runs_of(texts.select(*key, "text"))), "runs")
+    asked = runs.where("NOT later").groupBy(*key).agg(F.collect_list(F.struct("start", "n", "ahead")).alias("runs"))
+    parts = stored(compared(blocks_of(texts.select(*key, "text").join(asked, key))), "blocks")
+
+    strings = parts.where("NOT later").select(*key, F.col("start").alias("begin"), F.posexplode("strings").alias("nth", "string"))
+    strings = strings.select(*key, (F.col("begin") + F.col("nth")).alias("start"), "string")
+    first = F.first(place).over(Window.partitionBy("string").orderBy(*key, "start"))
+    later_strings = strings.withColumn("first", first).where(place != F.col("first")).select(*key, "start", F.lit(1).cast("tinyint").alias("n"))
+    later = runs.where("later").select(*key, "start", "n").union(parts.where("later").select(*key, "start", "n")).union(later_strings)
+    found = later.groupBy(*key).agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batch_pieces(batches, "text"):
