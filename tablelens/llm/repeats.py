@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ WORD = 32
 PLACE_BITS = np.uint64(24)
 BLOCK = 8
 #: ``ahead``: bytes from the first start of a run to its sampled place.
-RUNS = "doc bigint, version int, start int, n tinyint, ahead tinyint, name bigint, around bigint"
-BLOCKS = "doc bigint, version int, start int, n tinyint, name bigint, around bigint, strings array<bigint>"
+RUNS = "doc bigint, version int, start int, n tinyint, ahead tinyint, name bigint, around bigint, known boolean"
+BLOCKS = "doc bigint, version int, start int, n tinyint, name bigint, around bigint, known boolean, strings array<bigint>"
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
 
 
@@ -87,15 +88,46 @@ def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
             words[sample[first]].view(np.int64), around.view(np.int64))
 
 
+def joined(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all texts of a piece, one after another, with the begin and end of each text."""
+    raw = [t.encode("utf-8") for t in piece.column("text").to_pylist()]
+    ends = np.cumsum([len(r) for r in raw], dtype=np.int64)
+    return np.frombuffer(b"".join(raw), dtype=np.uint8), np.append(0, ends[:-1]), ends
+
+
+def listed(piece: pa.RecordBatch, *fields: str) -> tuple[np.ndarray, ...]:
+    """Row number and the given fields of everything in the lists of ``runs``."""
+    runs = piece.column("runs")
+    rows, values = pc.list_parent_indices(runs).to_numpy(), runs.flatten()
+    return rows, *(values.field(values.type.get_field_index(f)).to_numpy().astype(np.int64) for f in fields)
+
+
+def repeats_within(*keys: np.ndarray) -> np.ndarray:
+    """Rows that stand behind another one with the same name and surroundings; ``keys`` are these two, then the place."""
+    order = np.lexsort(keys[::-1])
+    name, around, *place = (k[order] for k in keys)
+    first = np.flatnonzero(np.append(True, (np.diff(name) != 0) | (np.diff(around) != 0))[: len(order)])
+    first = np.repeat(first, np.diff(first, append=len(order)))
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = np.any([p != p[first] for p in place], axis=0)
+    return out
+
+
 def runs_of(docs: DataFrame) -> DataFrame:
+    """Sampled runs of all texts. Repeats that a task sees by itself are marked (``known``) and get names of their own, so
+    that a passage of very many documents comes to the task of its name a few times only."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batch_pieces(batches, "text"):
-            raw = [t.encode("utf-8") for t in piece.column("text").to_pylist()]
-            text, *rest = sampled_runs(np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([len(r) for r in raw]))
-            kinds = (pa.int32(), pa.int8(), pa.int8(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [piece.column(c).take(pa.array(text)) for c in ("doc", "version")] + [pa.array(r, k) for r, k in zip(rest, kinds, strict=True)],
-                names=["doc", "version", "start", "n", "ahead", "name", "around"])
+            data, _, ends = joined(piece)
+            text, start, n, ahead, name, around = sampled_runs(data, ends)
+            doc, version = (piece.column(c).to_numpy()[text] for c in ("doc", "version"))
+            known = repeats_within(name, around, doc, version, start)
+            name = np.where(known, mix((name + start * 31 + doc).view(np.uint64)).view(np.int64), name)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc), pa.array(version), pa.array(start, pa.int32()), pa.array(n, pa.int8()), pa.array(ahead, pa.int8()),
+                pa.array(name), pa.array(around), pa.array(known),
+            ], names=["doc", "version", "start", "n", "ahead", "name", "around", "known"])
 
     return docs.mapInArrow(rows, RUNS)
 
@@ -123,14 +155,19 @@ def blocks_of(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batch_pieces(batches, "text"):
-            for row in piece.to_pylist():
-                runs = np.array([(r["start"], r["n"], r["ahead"]) for r in row["runs"]], dtype=np.int64).T
-                begin, size, name, around, strings = blocks(np.frombuffer(row["text"].encode("utf-8"), dtype=np.uint8), *runs)
-                ends = pa.array(np.append(0, np.cumsum(size)), pa.int32())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(begin), row["doc"])), pa.array(np.full(len(begin), row["version"]), pa.int32()), pa.array(begin, pa.int32()),
-                    pa.array(size, pa.int8()), pa.array(name), pa.array(around), pa.ListArray.from_arrays(ends, pa.array(strings)),
-                ], names=["doc", "version", "start", "n", "name", "around", "strings"])
+            data, begins, ends = joined(piece)
+            text, start, n, ahead = listed(piece, "start", "n", "ahead")
+            begin, size, name, around, strings = blocks(data, start + begins[text], n, ahead)
+            text = np.searchsorted(ends, begin, side="right")
+            start = begin - begins[text]
+            doc, version = (piece.column(c).to_numpy()[text] for c in ("doc", "version"))
+            known = repeats_within(name, around, doc, version, start)
+            name = np.where(known, mix((name + start * 31 + doc).view(np.uint64)).view(np.int64), name)
+            strings = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(strings))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc), pa.array(version), pa.array(start, pa.int32()), pa.array(size, pa.int8()),
+                pa.array(name), pa.array(around), pa.array(known), strings,
+            ], names=["doc", "version", "start", "n", "name", "around", "known", "strings"])
 
     return docs.mapInArrow(rows, BLOCKS)
 
@@ -142,18 +179,14 @@ def compared(rows: DataFrame) -> DataFrame:
     whole = same_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_rows = Window.partitionBy("name", "around").orderBy("doc", "version", "start")
     rows = rows.withColumn("several", F.first("around").over(whole) != F.last("around").over(whole))
-    rows = rows.withColumn("later", place != F.first(place).over(same_rows))
-    return rows.where("later OR several").drop("name", "around", "several")
+    rows = rows.withColumn("later", F.col("known") | (place != F.first(place).over(same_rows)))
+    return rows.where("later OR several").drop("name", "around", "known", "several")
 
 
-def cut(text: bytes, runs: list[dict]) -> tuple[int, int, bytes]:
-    """Removed bytes, number of removed stretches, and what is left of ``text``."""
-    edges = np.zeros(len(text) + 1, dtype=np.int32)
-    for r in runs:
-        edges[r["start"]] += 1
-        edges[r["start"] + r["n"] - 1 + LENGTH] -= 1
-    gone = np.cumsum(edges[:-1]) > 0
-    return int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), np.frombuffer(text, np.uint8)[~gone].tobytes()
+def covered(size: int, start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes lie in a string of the runs that begin at ``start`` and hold ``n`` strings each."""
+    edges = np.bincount(start, minlength=size + 1) - np.bincount(start + n - 1 + LENGTH, minlength=size + 1)
+    return np.cumsum(edges[:size]) > 0
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -182,13 +215,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batch_pieces(batches, "text"):
-            out = []
-            for row in piece.to_pylist():
-                data = row["text"].encode("utf-8")
-                removed, spans, kept = cut(data, row["runs"] or [])
-                out.append((row["doc_id"], len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
+            data, begins, ends = joined(piece)
+            text, start, n = listed(piece, "start", "n")
+            gone = covered(len(data), start + begins[text], n)
+            opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
+            opens[begins[begins < ends]] = gone[begins[begins < ends]]  # what is removed never reaches across texts
+            removed, spans = (np.append(0, np.cumsum(x)) for x in (gone, opens))
+            kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                piece.column("doc_id"), pa.array(ends - begins), pa.array(removed[ends] - removed[begins]), pa.array(spans[ends] - spans[begins]),
+                pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary()),
+            ], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return texts.join(found, key, "left").drop(*key).mapInArrow(rows, RESULT)
