@@ -241,27 +241,32 @@ def rare_categories(df: DataFrame, cols: Sequence[str], threshold_pct: float = 2
         "rare_count")
 
 
-def group_zscores(df: DataFrame, value: str, group: str, id_col: str, min_values: int = 4) -> DataFrame:
-    """z of each value against its group's mean and sample std (groups with >= ``min_values`` values)."""
+def group_zscores(df: DataFrame, value: str, group: str | None, id_col: str, min_values: int = 4) -> DataFrame:
+    """z of each value against its group's mean and sample std (groups with >= ``min_values`` values).
+
+    Without ``group``, the whole column is one group.
+    """
+    groups = [group] if group else []
     v = clean_double(df, value)
-    base = df.where(F.col(group).isNotNull() & v.isNotNull()).select(F.col(id_col), F.col(group), v.alias("value"))
-    stats = base.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
+    base = df.where(v.isNotNull() & (F.col(group).isNotNull() if group else F.lit(True))).select(F.col(id_col), *groups, v.alias("value"))
+    stats = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
     stats = stats.where((F.col("n") >= min_values) & (F.col("s") > 0))
     # One row per group: broadcast when small, shuffle-joined otherwise (adaptive execution decides).
-    return base.join(stats, group).withColumn("z", (F.col("value") - F.col("m")) / F.col("s"))
+    both = base.join(stats, groups) if groups else base.crossJoin(F.broadcast(stats))  # a single row
+    return both.withColumn("z", (F.col("value") - F.col("m")) / F.col("s"))
 
 
-def metric_spikes(df: DataFrame, value: str, group: str, id_col: str, z: float = 2.5, top: int = 50) -> DataFrame:
-    """The ``top`` strongest spikes (|z| > threshold) of a metric within its group."""
+def metric_spikes(df: DataFrame, value: str, group: str | None, id_col: str, z: float = 2.5, top: int = 50) -> DataFrame:
+    """The ``top`` strongest spikes (|z| > threshold) of a metric within its group, or in the whole column without one."""
     zs = group_zscores(df, value, group, id_col).where(F.abs("z") > z)
     best = zs.orderBy(F.abs("z").desc(), F.col(id_col)).limit(top)
     w = Window.orderBy(F.abs("z").desc(), F.col(id_col))
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), F.col(id_col), F.col(group),
+    return best.select(F.row_number().over(w).cast("int").alias("rank"), F.col(id_col), *([group] if group else []),
                        F.round("value", 4).alias("value"), F.round("z", 4).alias("z"),
                        F.when(F.col("z") > 0, "spike_up").otherwise("spike_down").alias("direction"))
 
 
-def spike_severity(df: DataFrame, value: str, group: str, id_col: str, z: float = 2.5) -> DataFrame:
+def spike_severity(df: DataFrame, value: str, group: str | None, id_col: str, z: float = 2.5) -> DataFrame:
     """Totals of all spikes: extreme (|z| > 1.5 * threshold), moderate, up and down."""
     zs = group_zscores(df, value, group, id_col).where(F.abs("z") > z)
     return zs.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.abs("z") > 1.5 * z).alias("extreme"),

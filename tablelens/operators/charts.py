@@ -537,7 +537,10 @@ def edge_widths(edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- hierarchy
 
 def hierarchy_rollup(df: DataFrame, path: str, value: str, sep: str = "|", depth: int = 3) -> DataFrame:
-    """Totals at every depth of a ``sep``-separated path, with parent ids and value-weighted colour."""
+    """Totals at every depth of a ``sep``-separated path, with parent ids and value-weighted colour.
+
+    A path shorter than ``depth`` counts at the depths that it has.
+    """
     v = F.regexp_replace(F.col(value), ",", "")
     num = F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), v.cast("double"))
     parts = F.split(F.col(path), re.escape(sep), -1)
@@ -548,6 +551,7 @@ def hierarchy_rollup(df: DataFrame, path: str, value: str, sep: str = "|", depth
     d = F.lit(depth) - F.expr("bit_count(gid)")
     r = r.withColumn("depth", d.cast("int")).where(F.col("depth") >= 1)
     ids = F.array(*[F.col(c) for c in levels])
+    r = r.where((F.col("depth") == 1) | F.element_at(ids, F.col("depth")).isNotNull())
     idc = F.array_join(F.slice(ids, 1, F.col("depth")), "/")
     parent = F.when(F.col("depth") == 1, F.lit("")).otherwise(F.array_join(F.slice(ids, 1, F.col("depth") - 1), "/"))
     return r.select(idc.alias("id"), parent.alias("parent"), "depth", F.element_at(ids, F.col("depth")).alias("label"), "value",

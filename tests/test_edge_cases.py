@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import coerce_numeric, parse_date_text, standardize_text, title_case
 from tablelens.functions.ranks import exact_quantiles, to_long, value_ranks
-from tablelens.operators import analyze, clean, explore, ordered, profile
+from tablelens.operators import analyze, charts, clean, explore, ordered, profile
 from tablelens.sources.readers import read_table
 from tablelens.sources.upload import json_safe
 
@@ -252,11 +252,23 @@ def test_correlation_clusters_and_bundles(spark):
 
 
 def test_category_bounds_are_checked(spark):
-    from tablelens.operators import charts
-
     df = spark.createDataFrame([(i, f"c{i}", "s", 1.0) for i in range(30)], "id int, c string, s string, v double")
     with pytest.raises(ValueError):
         clean.label_encode(df, "c", max_values=10)
     with pytest.raises(ValueError):
         charts.stacked_sums(df, "c", "s", "v", max_values=10)
     assert clean.label_encode(df, "c", max_values=30).count() == 30
+
+
+def test_short_paths_count_once_at_the_depths_they_have(spark):
+    df = spark.createDataFrame([("home|lamps|desk", "3"), ("home|lamps", "2"), ("garden", "4")], "path string, value string")
+    rows = charts.hierarchy_rollup(df, "path", "value").collect()
+    assert sorted((r["id"], r["parent"], r["label"], r["value"]) for r in rows) == [
+        ("garden", "", "garden", 4.0), ("home", "", "home", 5.0), ("home/lamps", "home", "lamps", 5.0), ("home/lamps/desk", "home/lamps", "desk", 3.0)]
+
+
+def test_spikes_of_a_whole_column(spark):
+    df = spark.createDataFrame([(i, float(i % 5)) for i in range(40)] + [(99, 500.0), (100, None)], "id int, v double")
+    rows = analyze.metric_spikes(df, "v", None, "id").collect()
+    assert [(r["rank"], r["id"], r["value"], r["direction"]) for r in rows] == [(1, 99, 500.0, "spike_up")]
+    assert analyze.spike_severity(df, "v", None, "id").first()["total"] == 1
