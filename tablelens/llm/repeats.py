@@ -68,15 +68,27 @@ def window_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - reach)], values[width - reach :])
 
 
+def sampled_places(words: np.ndarray) -> np.ndarray:
+    """For each start the place of the least hash in its string.
+
+    A place is kept in the low bits of its hash, so long texts are taken in stretches that these bits can count.
+    """
+    width, low = LENGTH - WORD + 1, np.uint64((1 << int(PLACE_BITS)) - 1)
+    step, out = int(low) + 2 - width, []
+    for begin in range(0, len(words) - width + 1, step):
+        part = words[begin : begin + step + width - 1]
+        least = window_least((part & ~low) | np.arange(len(part), dtype=np.uint64), width)
+        out.append((least & low).astype(np.int64) + begin)
+    return np.concatenate(out)
+
+
 def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """(text, start within it, number of starts, bytes to the place, name, surroundings) for texts that lie one after another in ``data``."""
     if len(data) < LENGTH:
         return tuple(np.empty(0, dtype=np.int64) for _ in range(6))
     hashes = Hashes(data)
     words = hashes.of(slice(0, len(data) - WORD + 1), slice(WORD, len(data) + 1))
-    place = np.arange(len(words), dtype=np.uint64)
-    least = window_least((words >> PLACE_BITS << PLACE_BITS) | place, LENGTH - WORD + 1)
-    sample = (least & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+    sample = sampled_places(words)
     starts = np.arange(len(sample))
     text = np.searchsorted(ends, starts, side="right")
     inside = starts + LENGTH <= ends[text]
