@@ -5,7 +5,8 @@
 hexadecimal strings). The kind ``entropy`` is found by measure: every long run of key characters is a candidate,
 and a window slides over it whose Shannon entropy is kept up to date by adding one character's count and taking
 away another's. The limit depends on the characters that the candidate is made of, because sixteen different
-characters can never be as irregular as sixty-four. Known harmless strings (an allow list) are left out.
+characters can never be as irregular as sixty-four. A candidate is measured and reported whole, also where a part of it
+follows a fixed format; only one that lies within such a span adds nothing. Known harmless strings (an allow list) are left out.
 
 NULL and empty texts have no spans. Offsets count code points, the end is exclusive.
 """
@@ -33,7 +34,7 @@ WINDOW = 20
 CLASS_LIMITS = (
     (re.compile(r"[0-9]+"), math.inf),
     (re.compile(r"[0-9a-fA-F-]+"), 2.9),
-    (re.compile(r"[A-Za-z]+"), math.inf),
+    (re.compile(r"[A-Za-z]+"), 4.0),  # above nearly all long names in program code
     (re.compile(r"[A-Za-z0-9]+"), 3.5),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7),
 )
@@ -72,10 +73,10 @@ def spans_of(text: str | None, allowed: re.Pattern) -> list[dict]:
         return []
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = sorted(x[1:] for x in found)
+    known = [x[1:] for x in found]
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
-        if not any(s < b and a < e for s, e in known) and not allowed.fullmatch(m[0]) and is_random(m[0]):
+        if not any(s <= a and b <= e for s, e in known) and not allowed.fullmatch(m[0]) and is_random(m[0]):
             found.append(("entropy", a, b))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [{"kind": k, "start": a, "end": b} for k, a, b in found]
