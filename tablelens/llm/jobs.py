@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import bpe, contamination, fingerprints, licenses, near_duplicates, quality, repeats, secrets, token_store, toxicity
+from tablelens.llm import (
+    bpe,
+    collocations,
+    contamination,
+    exact_duplicates,
+    fingerprints,
+    licenses,
+    manifest,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    token_store,
+    toxicity,
+)
 from tablelens.session import table_path, work_path
 
 
@@ -109,3 +123,28 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document has stood in the corpus before (strings of 100 bytes), and a digest of what is left."""
     return repeats.remove_repeats(documents(spark, sf_dir)).drop("kept")
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language among phrases with at least 100 occurrences."""
+    return collocations.collocations(documents(spark, sf_dir))
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digest and proof of every document, and whether the proof still holds once some texts have been lower-cased.
+
+    Texts are altered where 3 divides the checksum of the id, so that the proofs of those with capitals must fail.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = manifest.row_digest(*map(F.col, fields[:-1]), F.translate("text", capitals, capitals.lower()))
+    seen = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, altered)
+    rows = manifest.manifest(documents(spark, sf_dir), "doc_id", "lang", fields, also={"seen": seen})
+    rows = rows.withColumn("folded_root", manifest.fold(F.coalesce("seen", "leaf"), F.col("proof")))
+    return rows.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                       (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the one with the largest id among those with the same text, which stays."""
+    return exact_duplicates.exact_duplicates(documents(spark, sf_dir), keep="largest")
