@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -24,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablelens.llm.batches import pieces
+from tablelens.llm.batches import batch_pieces
 
-#: Words, with the marks around them, held by one task; the cache starts anew beyond it, which changes no result.
-CACHED_CHUNKS = 600_000
+#: Memory for the words, with the marks around them, that one task holds; the cache starts anew beyond it, which changes no result.
+CACHE_BYTES = 64_000_000
+#: What Python needs for a cached word and its ids besides their letters and numbers.
+ENTRY_BYTES = 200
 #: Text encoded together; each different word in it is looked up once.
 PIECE_BYTES = 4_000_000
 #: White space to Python but not to the vocabulary's patterns.
@@ -77,6 +79,7 @@ class WordBpe:
         self.merged = np.array([ids[a + b] for a, b in pairs], dtype=np.uint32)
         self.first_ranks = np.stack([self.rank_of(np.add.outer(self.inner * self.base, second)) for second in (self.inner, self.final)])
         self.cache: dict[str, bytes] = {}
+        self.cached = 0
 
     def rank_of(self, keys: np.ndarray) -> np.ndarray:
         """Rank of each pair key by binary search; NO_RANK for pairs that never merge."""
@@ -135,6 +138,7 @@ class WordBpe:
         if new := [w for w in words if w not in self.cache]:
             self.cache.update(zip(new, self.merge(new), strict=True))
         self.cache.update((c, b"".join([self.cache[w] for w in ws])) for c, ws in mixed.items() if len(ws) != 1)
+        self.cached += sum(ENTRY_BYTES + len(c) + len(self.cache[c]) for c in {*chunks, *new})
 
     def encode_array(self, texts: list[str | None]) -> pa.Array:
         """Ids of whole texts, as a binary array. Each different chunk is looked up once; Arrow puts the ids in their places."""
@@ -147,8 +151,9 @@ class WordBpe:
             elif text:
                 chunks += self.chunks(text)
             ends.append(len(chunks))
-        if len(self.cache) > CACHED_CHUNKS:
+        if self.cached > CACHE_BYTES:
             self.cache.clear()
+            self.cached = 0
         self.cache.update((SPECIAL + name, i) for name, i in self.special.items())
         places = pa.array(chunks, pa.string()).dictionary_encode()
         different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -170,23 +175,25 @@ def word_bpe(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-def encode_ids(text: Column, vocabulary: str) -> Column:
-    """Binary column with the ids of each whole text."""
-
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        bpe = word_bpe(vocabulary)
-        return pa.concat_arrays([pa.array([], pa.binary()), *(bpe.encode_array(part.to_pylist()) for part in pieces(texts, PIECE_BYTES))])
-
-    return encoded.asNondeterministic()(text)  # else Spark would encode again for every use of the ids
+def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text", decoded: bool = False) -> DataFrame:
+    """Replace the text column by its binary ``ids`` and, if asked for, the text ``decoded`` from them.
 
+    Texts are encoded and handed on in small pieces by one Python process a task. An empty table gives an empty table; the
+    other columns stay, so they can't be named ``ids`` or ``decoded``.
+    """
+    others = [c for c in docs.columns if c != text_column]
+    fields = [("ids", "binary", pa.binary()), *([("decoded", "string", pa.string())] if decoded else [])]
 
-def decode_ids(ids: Column, vocabulary: str) -> Column:
-    """Text of each binary id column: the names of its tokens with a space between them."""
-
-    @F.arrow_udf("string")
-    def decoded(values: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(vocabulary)
-        return pa.array((bpe.decode(v.as_py()) for v in values), type=pa.string())
-
-    return decoded(ids)
+        for piece in batch_pieces(batches, text_column, PIECE_BYTES):
+            made = [bpe.encode_array(piece.column(text_column).to_pylist())]
+            if decoded:
+                made.append(pa.array((bpe.decode(ids.as_py()) for ids in made[0]), pa.string()))
+            made = [column.cast(kind) for column, (_, _, kind) in zip(made, fields, strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(piece.column, others), *made], names=[*others, *(name for name, _, _ in fields)])
+
+    schema = docs.select(*others).schema
+    for name, kind, _ in fields:
+        schema = schema.add(name, kind)
+    return docs.mapInArrow(encoded, schema)

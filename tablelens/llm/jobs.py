@@ -43,9 +43,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    vocabulary = bpe.read_vocabulary()
-    ids = documents(spark, sf_dir).select("doc_id", bpe.encode_ids(F.col("text"), vocabulary).alias("ids"))
-    decoded = ids.select("doc_id", "ids", bpe.decode_ids(F.col("ids"), vocabulary).alias("decoded"))
+    decoded = bpe.encode_texts(documents(spark, sf_dir).select("doc_id", "text"), bpe.read_vocabulary(), decoded=True)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
