@@ -43,7 +43,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit integers)."""
-    ids = docs.select("doc_id", "lang", "source", bpe.encode_ids(F.col("text"), bpe.read_vocabulary()).alias("ids"))
+    ids = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe.read_vocabulary())
     return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
