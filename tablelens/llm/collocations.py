@@ -29,8 +29,6 @@ from tablelens.llm.shingles import FACTOR, mix
 from tablelens.session import work_path
 
 BLOCK_BYTES = 4_000_000
-#: Neighbouring blocks whose exact counts are added up before they leave their task.
-BUNDLE_BLOCKS = 8
 #: Text for each hash partition of phrases of one length, and the bits that tell phrases apart within one.
 PARTITION_BYTES = 32_000_000
 KEY_BITS = 24
@@ -124,45 +122,39 @@ def merge_summaries(summaries: Iterator[tuple[np.ndarray, np.ndarray]], capacity
 
 
 def survivors(table: pa.Table, min_count: int) -> pa.Table:
-    """For each bundle of blocks, the cells of one hash partition that can hold a frequent phrase."""
+    """For each block, the cells of one hash partition that can hold a frequent phrase."""
     keys = [np.cumsum(unpack(k), dtype=np.int64) for k in table["keys"].to_pylist()]
     counts = map(unpack, table["counts"].to_pylist())
     capacity = pc.sum(table["mass"]).as_py() // min_count + 1
     kept, estimate, lost = merge_summaries(zip(keys, counts, strict=True), capacity)
     kept = kept[estimate + lost >= min_count]
-    met: dict[int, list[np.ndarray]] = {}
-    for bundle, found in zip(table["bundle"].to_pylist(), keys, strict=True):
-        met.setdefault(bundle, []).append(np.intersect1d(kept, found, assume_unique=True))
-    cells = {bundle: np.unique(np.concatenate(found)) for bundle, found in met.items()}
-    rows = [{"bundle": bundle, "part": table["part"][0].as_py(), "keys": pack(np.diff(c, prepend=0))} for bundle, c in cells.items() if len(c)]
-    return pa.Table.from_pylist(rows, pa.schema([("bundle", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())]))
+    cells = [np.intersect1d(kept, k, assume_unique=True) for k in keys]
+    packed = pa.array([pack(np.diff(c, prepend=0)) if len(c) else None for c in cells], pa.binary())
+    return pa.table({"block": table["block"], "part": table["part"], "keys": packed}).filter(pc.is_valid(packed))
 
 
-def count_phrases(blocks: pa.Table, kept: pa.Table, longest: int, part_bits: int) -> pa.Table:
-    """Exact counts of the phrases of some blocks that lie in surviving cells."""
+def count_phrases(block: pa.Table, kept: pa.Table, longest: int, part_bits: int) -> pa.Table:
+    """Exact counts of the phrases of one block that lie in surviving cells."""
     schema = pa.schema([("group", pa.string()), ("phrase", pa.string()), ("length", pa.int32()), ("n", pa.int64())])
-    if not len(blocks) or not len(kept):
+    if not len(block) or not len(kept):
         return schema.empty_table()
-    wanted, tables = np.sort(np.concatenate([
+    groups, n_words, vocabulary = block["groups"][0].as_py(), block["n_words"][0].as_py(), block["vocabulary"][0].values
+    words = unpack(block["words"][0].as_py()).astype(np.int64)
+    starts = np.unpackbits(np.frombuffer(block["starts"][0].as_py(), dtype=np.uint8), count=len(words)).astype(bool)
+    wanted = np.sort(np.concatenate([
         np.cumsum(unpack(keys), dtype=np.uint64) + np.uint64(part << KEY_BITS)
-        for part, keys in zip(kept["part"].to_pylist(), kept["keys"].to_pylist(), strict=True)])), []
-    for i in range(len(blocks)):
-        block = {name: blocks[name][i] for name in blocks.column_names}
-        groups, n_words, vocabulary = block["groups"].as_py(), block["n_words"].as_py(), block["vocabulary"].values
-        words = unpack(block["words"].as_py()).astype(np.int64)
-        starts = np.unpackbits(np.frombuffer(block["starts"].as_py(), dtype=np.uint8), count=len(words)).astype(bool)
-        group = np.repeat(np.arange(len(groups)), n_words)
-        for length, at, cells in phrase_cells(groups, n_words, vocabulary, words, starts, longest, part_bits):
-            at = at[wanted[np.minimum(np.searchsorted(wanted, cells), len(wanted) - 1)] == cells]
-            same = group[at]
-            for k in range(length):  # phrases get equal numbers only if all their words are equal
-                same = np.unique(same * len(vocabulary) + words[at + k], return_inverse=True)[1]
-            _, first, counts = np.unique(same, return_index=True, return_counts=True)
-            at = at[first]
-            phrase = pc.binary_join_element_wise(*[vocabulary.take(pa.array(words[at + k])) for k in range(length)], " ")
-            tables.append(pa.table([pa.array(groups, pa.string()).take(pa.array(group[at])), phrase, pa.array(np.full(len(at), length, np.int32)), pa.array(counts)], schema=schema))
-    total = pa.concat_tables(tables).group_by(["group", "phrase", "length"]).aggregate([("n", "sum")])
-    return total.rename_columns({"n_sum": "n"}).select(schema.names)
+        for part, keys in zip(kept["part"].to_pylist(), kept["keys"].to_pylist(), strict=True)]))
+    group, tables = np.repeat(np.arange(len(groups)), n_words), []
+    for length, at, cells in phrase_cells(groups, n_words, vocabulary, words, starts, longest, part_bits):
+        at = at[wanted[np.minimum(np.searchsorted(wanted, cells), len(wanted) - 1)] == cells]
+        same = group[at]
+        for k in range(length):  # phrases get equal numbers only if all their words are equal
+            same = np.unique(same * len(vocabulary) + words[at + k], return_inverse=True)[1]
+        _, first, counts = np.unique(same, return_index=True, return_counts=True)
+        at = at[first]
+        phrase = pc.binary_join_element_wise(*[vocabulary.take(pa.array(words[at + k])) for k in range(length)], " ")
+        tables.append(pa.table([pa.array(groups, pa.string()).take(pa.array(group[at])), phrase, pa.array(np.full(len(at), length, np.int32)), pa.array(counts)], schema=schema))
+    return pa.concat_tables(tables)
 
 
 def phrase_counts(docs: DataFrame, min_count: int, longest: int, text_column: str, group_column: str) -> tuple[DataFrame, DataFrame]:
@@ -173,11 +165,11 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int, text_column: st
     part_bits = (size // PARTITION_BYTES).bit_length()
     path = work_path(spark, "phrases")
     texts.mapInArrow(lambda batches: blocks_of(batches, longest, part_bits), BLOCKS_DDL).write.parquet(f"{path}/blocks")
-    blocks = spark.read.schema(BLOCKS_DDL).parquet(f"{path}/blocks").withColumn("bundle", F.floor(F.col("block") / BUNDLE_BLOCKS))
-    summaries = blocks.select("bundle", F.inline("summaries"))
-    kept = summaries.groupBy("part").applyInArrow(lambda table: survivors(table, min_count), "bundle bigint, part int, keys binary")
-    counted = blocks.drop("summaries", "block").groupBy("bundle").cogroup(kept.groupBy("bundle")).applyInArrow(
-        lambda bundle, cells: count_phrases(bundle, cells, longest, part_bits), "group string, phrase string, length int, n bigint")
+    blocks = spark.read.schema(BLOCKS_DDL).parquet(f"{path}/blocks")
+    summaries = blocks.select("block", F.inline("summaries"))
+    kept = summaries.groupBy("part").applyInArrow(lambda table: survivors(table, min_count), "block bigint, part int, keys binary")
+    counted = blocks.drop("summaries").groupBy("block").cogroup(kept.groupBy("block")).applyInArrow(
+        lambda block, cells: count_phrases(block, cells, longest, part_bits), "group string, phrase string, length int, n bigint")
     counted.groupBy("group", "phrase", "length").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).write.parquet(f"{path}/counts")
     words = blocks.select(F.inline(F.arrays_zip("groups", "n_words"))).groupBy(F.col("groups").alias("group")).agg(F.sum("n_words").alias("n_words"))
     return spark.read.parquet(f"{path}/counts"), words
