@@ -1,7 +1,7 @@
-"""Exact ranks and quantiles that scale: value counts plus bucketed prefix sums.
+"""Exact ranks and quantiles that scale.
 
-Exact percentiles, average ranks (Spearman, Kruskal-Wallis, percentile ranks)
-and medians all come from one helper, :func:`value_ranks`:
+Percentiles and medians come from :func:`exact_quantiles`, which narrows value ranges by counts. Average ranks (Spearman,
+Kruskal-Wallis, percentile ranks) come from :func:`value_ranks`, value counts with bucketed prefix sums:
 
 1. ``groupBy(key, value).count()`` collapses repeated values with map-side
    partial aggregation, so a value holding a third of all rows is one row.
@@ -10,8 +10,6 @@ and medians all come from one helper, :func:`value_ranks`:
    number of values before it.
 3. A window partitioned by ``(key, bucket)`` and ordered by value turns the
    counts into "values strictly below", so no single task sorts a whole key.
-
-The result stays a lazy DataFrame; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -22,17 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import clean_double
+from tablelens.session import work_path
 
 DEFAULT_BUCKETS = 64
-# Largest number of distinct values per key for which Spark's exact ``percentile`` aggregate (one value->count
-# map per key, merged in one task) is used; above it the bucketed ranks spread a key over many tasks.
-AGGREGATE_DISTINCT_LIMIT = 5_000_000
-
-
-def choose_method(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> str:
-    """``aggregate`` when every key has few enough distinct values, else ``ranked`` (one HLL pass)."""
-    est = long_df.groupBy(*keys).agg(F.approx_count_distinct(F.col(value), 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    return "aggregate" if (est or 0) <= AGGREGATE_DISTINCT_LIMIT else "ranked"
+# Parts that a value range is cut into in each round of exact selection.
+RANGE_PARTS = 65_536
+# Ranges with up to this many values are sorted, each in one task, instead of being cut again.
+SORTED_VALUES = 1_000_000
+# A table of value ranges up to this size may be broadcast; a larger one is written and joined.
+LOCAL_RANGES = 20_000
 
 
 def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), name: str = "column_name",
@@ -91,67 +87,76 @@ def average_rank(ranks: DataFrame) -> Column:
     return F.col("below") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)
 
 
-def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                    value: str = "value", method: str = "auto") -> DataFrame:
-    """Exact percentiles with linear interpolation between order statistics.
+def _settled(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ranges once. A small table is then held by the driver and marked for broadcast, a larger one written.
+
+    Also gives the most values in a range that still holds different ones.
+    """
+    spark = frame.sparkSession
+    rows = frame.limit(LOCAL_RANGES + 1).collect()
+    if len(rows) <= LOCAL_RANGES:
+        return F.broadcast(spark.createDataFrame(rows, frame.schema)), max((r["cnt"] for r in rows if r["lo"] != r["hi"]), default=0)
+    path = work_path(spark, "value-ranges")
+    frame.write.parquet(path)
+    written = spark.read.parquet(path)
+    return written, written.where("lo < hi").agg(F.max("cnt")).first()[0] or 0
+
 
-    Returns ``(keys..., p, q)``: for ``n`` values, position ``p*(n-1)`` and
-    ``q = x[lo] + frac * (x[hi] - x[lo])``, the same rule as numpy / pandas
-    ``quantile`` and Spark's exact ``percentile``.
+def _narrowed(parts: DataFrame, targets: DataFrame | None, ranks: Column) -> DataFrame:
+    """The parts that hold wanted ranks: ``(key, lo, hi, cnt, ranks)``, each rank counted from the first value of its part.
 
-    ``method="aggregate"`` uses Spark's exact ``percentile`` aggregate: map-side
-    value->count maps merged per key, so its memory is the number of distinct
-    values of one key. ``method="ranked"`` uses :func:`value_ranks`, which
-    spreads even a single key's distinct values over many tasks. ``auto``
-    (default) estimates the distinct values per key first and picks.
+    ``parts`` counts the values of each ``part`` of a range (``key``, ``range``); ``targets`` has the ranks wanted in each
+    range. Without targets a range is a whole key and ``ranks`` follow from its number of values ``n``.
     """
-    keys = list(keys)
-    if method == "auto":
-        method = choose_method(long_df, keys, value)
-    if method == "aggregate":
-        probs = [float(p) for p in probs]
-        agg = long_df.groupBy(*keys).agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs])).alias("_q"))
-        pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("q"))
-        return agg.select(*keys, F.inline(pairs))
-    if method != "ranked":
-        raise ValueError(f"unknown quantile method {method!r}")
-    vr = value_ranks(long_df, keys, value)
-    n1 = (F.col("n") - 1).cast("double")
-    targets = F.array(*[
-        F.struct(F.lit(float(p)).alias("p"), F.floor(F.lit(float(p)) * n1).alias("lo"),
-                 F.ceil(F.lit(float(p)) * n1).alias("hi"),
-                 (F.lit(float(p)) * n1 - F.floor(F.lit(float(p)) * n1)).alias("frac"))
-        for p in probs
-    ])
-    top = F.col("below") + F.col("cnt")
-
-    def inside(r: Column) -> Column:
-        return (r >= F.col("below")) & (r < top)
-
-    hits = vr.select(*keys, value, "below", "cnt",
-                     F.explode(F.filter(targets, lambda t: inside(t["lo"]) | inside(t["hi"]))).alias("t"))
-    agg = hits.groupBy(*keys, F.col("t.p").alias("p")).agg(
-        F.max(F.when(inside(F.col("t.lo")), F.col(value))).alias("_lo"),
-        F.max(F.when(inside(F.col("t.hi")), F.col(value))).alias("_hi"),
-        F.first("t.frac").alias("_frac"),
-    )
-    q = F.when(F.col("_frac") == 0, F.col("_lo")).otherwise(F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
-    return agg.select(*keys, "p", q.alias("q"))
+    whole = Window.partitionBy("key", "range")
+    placed = parts.withColumns({"n": F.sum("cnt").over(whole), "before": F.sum("cnt").over(whole.orderBy("part")) - F.col("cnt")})
+    placed = placed.withColumn("ranks", ranks) if targets is None else placed.join(targets, ["key", "range"])
+    inside = F.filter("ranks", lambda r: (r["rank"] >= F.col("before")) & (r["rank"] < F.col("before") + F.col("cnt")))
+    moved = F.transform(inside, lambda r: r.withField("rank", r["rank"] - F.col("before")))
+    return placed.select("key", "lo", "hi", "cnt", moved.alias("ranks")).where(F.size("ranks") > 0)
+
 
+def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value") -> DataFrame:
+    """Exact percentiles with linear interpolation between order statistics: ``(keys..., p, q)``.
 
-def quantiles_wide(long_df: DataFrame, keys: Sequence[str], named_probs: dict[str, float],
-                   value: str = "value", method: str = "auto") -> DataFrame:
+    For ``n`` values, position ``p*(n-1)`` and ``q = x[lo] + frac * (x[hi] - x[lo])``, the rule of numpy and pandas.
+
+    The values are counted in ranges, first by sign and size; then only the ranges that hold a wanted rank are cut again,
+    and so on until few values are left in each, which are sorted. Every round reads the values once and sums before it
+    shuffles, so neither a hot value nor a key with most of the rows burdens one task. NULL and NaN values are skipped.
+    """
+    keys, probs = list(keys), sorted({float(p) for p in probs})
+    v = F.col("__v")
+    rows = long_df.select(F.struct(*keys).alias("key"), F.col(value).cast("double").alias("__v")).where(v.isNotNull() & ~F.isnan(v))
+
+    def counted(frame: DataFrame, part: Column) -> DataFrame:
+        return frame.groupBy("key", "range", part.alias("part")).agg(F.count("*").alias("cnt"), F.min("__v").alias("lo"), F.max("__v").alias("hi"))
+
+    size = F.floor(F.least(F.log2(F.abs(v)), F.lit(1025.0)) * 1024) + 2**21  # grows with the value, infinity included
+    position = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    ranks = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(upper).alias("upper"), (F.ceil(at) if upper else F.floor(at)).alias("rank"), (at - F.floor(at)).alias("frac"))
+                      for p, at in zip(probs, position) for upper in (False, True)])
+    signed = F.when(v == 0, F.lit(0)).otherwise(F.signum(v).cast("bigint") * size)
+    found, most = _settled(_narrowed(counted(rows.withColumn("range", F.lit(0.0)), signed), None, ranks))
+    while most:
+        ranges = found.select("key", F.col("lo").alias("range"), F.col("lo").alias("__lo"), F.col("hi").alias("__hi"))
+        near = rows.join(ranges, (rows["key"] == ranges["key"]) & (v >= F.col("__lo")) & (v <= F.col("__hi"))).select(rows["key"], "range", "__v", "__lo", "__hi")
+        cut = F.floor((v - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * RANGE_PARTS)
+        part = v if most <= SORTED_VALUES else F.when(F.col("__lo") == F.col("__hi"), F.lit(0)).otherwise(cut)
+        found, most = _settled(_narrowed(counted(near, part), found.select("key", F.col("lo").alias("range"), "ranks"), ranks))
+    each = found.select("key", F.col("lo").alias("value"), F.inline("ranks"))
+    ends = each.groupBy("key", "p").agg(
+        F.max(F.when(~F.col("upper"), F.col("value"))).alias("below"), F.max(F.when(F.col("upper"), F.col("value"))).alias("above"), F.max("frac").alias("frac"))
+    gap = F.col("above") - F.col("below")
+    q = F.when((F.col("frac") == 0) | (F.col("below") == F.col("above")), F.col("below")).when(
+        gap == float("inf"), F.col("below") * (1 - F.col("frac")) + F.col("above") * F.col("frac")).otherwise(F.col("below") + F.col("frac") * gap)
+    return ends.select(*[F.col("key")[k].alias(k) for k in keys], "p", q.alias("q"))
+
+
+def quantiles_wide(long_df: DataFrame, keys: Sequence[str], named_probs: dict[str, float], value: str = "value") -> DataFrame:
     """:func:`exact_quantiles` pivoted to one column per name: ``(keys..., name1, name2, ...)``."""
-    probs = sorted(set(named_probs.values()))
-    if method == "auto":
-        method = choose_method(long_df, keys, value)
-    if method == "aggregate":
-        agg = long_df.groupBy(*keys).agg(F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
-        return agg.select(*keys, *[F.col("_q")[probs.index(p)].alias(name) for name, p in named_probs.items()])
-    q = exact_quantiles(long_df, keys, probs, value, method)
-    return q.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name) for name, p in named_probs.items()
-    ])
+    q = exact_quantiles(long_df, keys, list(named_probs.values()), value)
+    return q.groupBy(*keys).agg(*[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("q"))).alias(name) for name, p in named_probs.items()])
 
 
 def column_quartiles(df: DataFrame, cols: Sequence[str], values: dict[str, Column] | None = None) -> DataFrame:
@@ -207,8 +212,7 @@ def pairwise_rank_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]])
                       nn(F.col("pearson")).alias("pearson"), nn(F.col("spearman")).alias("spearman"))
 
 
-def column_percentiles(df: DataFrame, values: dict[str, Column], probs: Sequence[float],
-                       method: str = "auto") -> dict[str, list[float | None]]:
+def column_percentiles(df: DataFrame, values: dict[str, Column], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact percentiles of a few column expressions, collected as ``{name: [q for each p]}``.
 
     The result is bounded (names x probabilities); the work runs through :func:`exact_quantiles`.
@@ -216,7 +220,7 @@ def column_percentiles(df: DataFrame, values: dict[str, Column], probs: Sequence
     names = list(values)
     probs = [float(p) for p in probs]
     long = to_long(df, names, values=values)
-    q = exact_quantiles(long, ["column_name"], probs, method=method).collect()
+    q = exact_quantiles(long, ["column_name"], probs).collect()
     out: dict[str, list[float | None]] = {n: [None] * len(probs) for n in names}
     for r in q:
         out[r["column_name"]][probs.index(r["p"])] = r["q"]

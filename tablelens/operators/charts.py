@@ -3,9 +3,6 @@ regression figures, maps, graphs, hierarchies and binned scatter aggregations.
 
 Every operator returns a bounded DataFrame (bins, grid points, categories,
 sampled points) computed from all rows; drawing is left to the caller.
-Kernel densities explode each *distinct* value over the grid points and sum
-with partial aggregation, so the shuffle carries one partial sum per grid
-point and partition, never the rows.
 """
 
 from __future__ import annotations
@@ -18,12 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.functions.density import densities
 from tablelens.functions.expressions import clean_double, require_columns
 from tablelens.functions.ranks import column_percentiles, quantiles_wide, to_long
 from tablelens.functions.special import f_sf_udf, norm_ppf, r_p_value, t_ppf
 
-_SQRT_2PI = math.sqrt(2.0 * math.pi)
-
 
 def _inline(wide: DataFrame, structs: list[Column]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
@@ -63,29 +59,13 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
-def kde_params(values: DataFrame, group: str, points: int) -> DataFrame:
-    """Per group: n, bandwidth h = sample std * n^(-1/5), and grid start / step (min - 3h .. max + 3h)."""
+def kde_params(values: DataFrame, group: str, points: int, margin: float = 3.0) -> DataFrame:
+    """Per group: n, bandwidth h = sample std * n^(-1/5), and the grid from min - margin * h to max + margin * h."""
     p = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("mn"),
                                   F.max("v").alias("mx"))
     p = p.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-    return p.select(group, "n", "h", (F.col("mn") - 3 * F.col("h")).alias("g0"),
-                    ((F.col("mx") - F.col("mn") + 6 * F.col("h")) / (points - 1)).alias("step"))
-
-
-def kde_on_grid(values: DataFrame, params: DataFrame, group: str, points: int) -> DataFrame:
-    """Gaussian kernel density of ``values`` (``group``, ``v``) on each group's grid of ``params``."""
-    distinct = values.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c"))
-    # ``params`` has one row per group (a handful): bounded broadcast.
-    j = distinct.join(F.broadcast(params), group)
-    pts = j.select(group, "v", "c", "n", "h", "g0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    g = F.col("g0") + F.col("point") * F.col("step")
-    z = (g - F.col("v")) / F.col("h")
-    dens = pts.groupBy(group, "point").agg(
-        F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"),
-        F.first("g0").alias("g0"), F.first("step").alias("step"))
-    return dens.select(group, F.col("point").cast("int").alias("point"),
-                       (F.col("g0") + F.col("point") * F.col("step")).alias("grid_x"),
-                       (F.col("_s") / (F.col("n") * F.col("h") * _SQRT_2PI)).alias("density"))
+    return p.select(group, "n", "h", (F.col("mn") - margin * F.col("h")).alias("g0"),
+                    ((F.col("mx") - F.col("mn") + 2 * margin * F.col("h")) / (points - 1)).alias("step"))
 
 
 def kde(df: DataFrame, col: str, group: str | None = None, points: int = 200, all_label: str = "*") -> DataFrame:
@@ -97,7 +77,43 @@ def kde(df: DataFrame, col: str, group: str | None = None, points: int = 200, al
         parts.append(df.select(F.col(group).cast("string").alias("group"), v.alias("v"))
                      .where(F.col("v").isNotNull() & F.col("group").isNotNull()))
     values = _union(parts)
-    return kde_on_grid(values, kde_params(values, "group", points), "group", points)
+    return densities(values, kde_params(values, "group", points), "group", points)
+
+
+def violins(df: DataFrame, value: str, cat: str, points: int = 100, all_label: str = "*") -> DataFrame:
+    """Density curve and quartiles of ``value`` per category and for all rows.
+
+    ``position`` orders the categories by median, the highest first; the violin of all rows has none. Densities below 1e-12
+    are 0. Violins with fewer than two values or without spread are left out.
+    """
+    v = clean_double(df, value)
+    named = F.array(F.struct(F.lit(True).alias("whole"), F.lit(all_label).alias("name")), F.struct(F.lit(False).alias("whole"), F.col(cat).cast("string").alias("name")))
+    values = df.select(F.explode(named).alias("violin"), v.alias("v")).where(F.col("v").isNotNull() & F.col("violin.name").isNotNull())
+    grids = kde_params(values, "violin", points, margin=2.0)
+    quartiles = quantiles_wide(values, ["violin"], {"q1": 0.25, "median": 0.5, "q3": 0.75}, "v").join(grids.select("violin"), "violin")
+    order = Window.partitionBy("violin.whole").orderBy(F.col("median").desc(), "violin.name")
+    quartiles = quartiles.withColumn("position", F.when(~F.col("violin.whole"), F.row_number().over(order)))
+    density = F.when(F.col("density") >= 1e-12, F.col("density")).otherwise(0.0)
+    return densities(values, grids, "violin", points).join(quartiles, "violin").select(
+        F.col("violin.name").alias(cat), "point", "grid_x", density.alias("density"), "q1", "median", "q3", "position")
+
+
+def box_figures(values: DataFrame, group: str) -> DataFrame:
+    """Quartiles, whiskers (the extreme values within 1.5 IQR, at most the box) and fliers of ``v`` per ``group``."""
+    q = quantiles_wide(values, [group], {"q1": 0.25, "median": 0.5, "q3": 0.75}, "v")
+    low, high = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    v = F.col("v")
+    return values.join(q, group).groupBy(group, "q1", "median", "q3").agg(
+        F.count("v").alias("n"), F.min(F.when(v >= low, v)).alias("low"), F.max(F.when(v <= high, v)).alias("high"),
+        F.count_if((v < low) | (v > high)).alias("fliers")).select(
+        group, "n", "q1", "median", "q3", F.least("low", "q1").alias("whisker_low"), F.greatest("high", "q3").alias("whisker_high"), "fliers")
+
+
+def box_by_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Box-plot figures of whole columns; a column without values has 0 values and fliers."""
+    boxes = box_figures(to_long(df, cols, value="v"), "column_name")
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(boxes, "column_name", "left").na.fill(0, ["n", "fliers"])
 
 
 def box_by_category(df: DataFrame, value: str, cat: str) -> DataFrame:
@@ -185,7 +201,7 @@ def pair_plot(df: DataFrame, cols: Sequence[str], hue: str, key: str, limit: int
     complete = df.select(F.col(key), F.col(hue).cast("string").alias("hue"), *[clean_double(df, c).alias(c) for c in cols]).na.drop(
         "any", subset=list(cols))
     values = _union([complete.select(F.lit(c).alias("group"), F.col(c).alias("v")) for c in cols])
-    dens = kde_on_grid(values, kde_params(values, "group", points), "group", points).select(
+    dens = densities(values, kde_params(values, "group", points), "group", points).select(
         F.lit("kde").alias("kind"), F.col("group").alias("col_a"), F.col("group").alias("col_b"), F.col("point").cast("bigint").alias("item"),
         F.col("grid_x").alias("x"), F.col("density").alias("y"), F.lit(None).cast("string").alias("hue"))
     parts = [dens]
@@ -211,7 +227,7 @@ def kde_before_after(before: DataFrame, after: DataFrame, cols: Sequence[str], p
     span = per.groupBy("column_name").agg(F.min(F.col("mn") - 3 * F.col("h")).alias("g0"), F.max(F.col("mx") + 3 * F.col("h")).alias("g1"))
     params = per.join(span, "column_name").where((F.col("n") >= 2) & (F.col("s") > 0)).select(
         "group", "n", "h", "g0", ((F.col("g1") - F.col("g0")) / (points - 1)).alias("step"))
-    dens = kde_on_grid(values.select("group", "v"), params, "group", points)
+    dens = densities(values.select("group", "v"), params, "group", points)
     names = values.select("group", "column_name", "version").distinct()
     return dens.join(names, "group").select("column_name", "version", "point", "grid_x", "density")
 

@@ -159,9 +159,8 @@ def test_bucketed_ranks_and_quantiles(spark):
     for v, r in zip(vals[:50], ranks[:50]):
         assert vr.loc[v, "below"] + (vr.loc[v, "cnt"] + 1) / 2 == pytest.approx(r)
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    for method in ("aggregate", "ranked"):
-        q = exact_quantiles(to_long(df, ["x"]), ["column_name"], probs, method=method).toPandas().sort_values("p")
-        np.testing.assert_allclose(q["q"].to_numpy(), np.quantile(vals, probs))
+    q = exact_quantiles(to_long(df, ["x"]), ["column_name"], probs).toPandas().sort_values("p")
+    np.testing.assert_allclose(q["q"].to_numpy(), np.quantile(vals, probs))
 
 
 def test_label_and_one_hot_treat_null_as_text(spark):
