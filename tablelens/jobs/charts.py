@@ -44,6 +44,16 @@ def amount_box_by_region(spark, data_dir):
     return V.box_by_category(_purchases(spark, data_dir), "purchase_amount", "region")
 
 
+def amount_violins_by_region(spark, data_dir):
+    """Density and quartiles of the purchase amount per region and overall."""
+    return V.violins(_purchases(spark, data_dir), "purchase_amount", "region")
+
+
+def purchase_boxes(spark, data_dir):
+    """Box figures of the whole purchase measures."""
+    return V.box_by_column(_purchases(spark, data_dir), ["age", "income", "quantity", "unit_price", "purchase_amount"])
+
+
 def loan_purpose_counts(spark, data_dir):
     """The 20 most frequent loan purposes."""
     return V.top_values(_loans(spark, data_dir), "loan_purpose", 20)

@@ -403,6 +403,49 @@ def apply_types(df: DataFrame, decisions: dict[str, str], date_format: str | Non
     return df.select(out)
 
 
+def repair_types(df: DataFrame, numbers: Sequence[str] = (), dates: Sequence[str] = (), category_share: float = 0.10) -> tuple[DataFrame, DataFrame]:
+    """Give every column its fitting type; returns ``(retyped, report)``.
+
+    Text in ``numbers`` and ``dates`` is parsed. Any other text column with at most ``category_share`` distinct texts per row
+    is tagged as a category in its column metadata, which written tables keep. Integers take the smallest type that holds
+    them, floating columns become float where that changes no value by more than 1e-8 + 1e-5 of it. The report has one row
+    per column: types before and after, and values lost to parsing.
+    """
+    require_columns(df, [*numbers, *dates])
+    parsed = apply_types(df, dict.fromkeys(numbers, "numeric") | dict.fromkeys(dates, "datetime"))
+    aggs = [F.count("*").alias("rows")]
+    for i, f in enumerate(parsed.schema.fields):
+        c = F.col(f.name)
+        aggs.append(F.count(c).alias(f"n{i}"))
+        if isinstance(f.dataType, INTEGER_TYPES):
+            aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        elif isinstance(f.dataType, FLOAT_TYPES):
+            x, narrow = c.cast("double"), c.cast("float").cast("double")
+            endless = F.lit(float("inf"))
+            far = (F.abs(narrow) == endless) | (F.abs(x - narrow) > 1e-8 + 1e-5 * F.abs(narrow))
+            aggs.append(F.count_if(~F.isnan(x) & (F.abs(x) < endless) & far).alias(f"far{i}"))
+    seen = parsed.agg(*aggs).first()
+    texts = [f.name for f in parsed.schema.fields if isinstance(f.dataType, T.StringType)]
+    prints = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("name"), F.xxhash64(c).alias("a"), F.xxhash64(F.lit(1), c).alias("b"))) for c in texts])
+    distinct = dict(parsed.select(F.explode(prints).alias("t")).where("t IS NOT NULL").distinct().groupBy("t.name").count().collect()) if texts else {}
+    before = df.agg(*[F.count(c).alias(c) for c in [*numbers, *dates]]).first().asDict() if numbers or dates else {}
+    columns, report = [], []
+    for i, f in enumerate(parsed.schema.fields):
+        kind = new = parsed.schema[f.name].dataType.simpleString()
+        if f.name in texts and distinct.get(f.name, 0) <= category_share * seen["rows"]:
+            new = "category"
+        elif isinstance(f.dataType, INTEGER_TYPES):
+            low, high = seen[f"lo{i}"] or 0, seen[f"hi{i}"] or 0
+            new = next((t for t, a, b in _INT_RANGES if a <= low and high <= b), "bigint")
+        elif isinstance(f.dataType, FLOAT_TYPES):
+            new = "double" if seen[f"far{i}"] else "float"
+        c = F.col(f.name)
+        columns.append(c.alias(f.name, metadata={"semantic": "category"}) if new == "category" else c if new == kind else c.cast(new).alias(f.name))
+        names = [t.replace("timestamp_ntz", "timestamp") for t in (df.schema[f.name].dataType.simpleString(), new)]
+        report.append((f.name, *names, before.get(f.name, seen[f"n{i}"]) - seen[f"n{i}"]))
+    return parsed.select(columns), df.sparkSession.createDataFrame(report, "column_name string, type_before string, type_after string, new_nulls bigint")
+
+
 _INT_RANGES = (("tinyint", -128, 127), ("smallint", -32768, 32767), ("int", -2147483648, 2147483647))
 
 
