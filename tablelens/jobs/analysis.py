@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablelens.functions.expressions import BOOL_TOKENS, TRUE_TOKENS, coerce_numeric, standardize_text, strip_ws
 from tablelens.jobs.sqltext import PURCHASE_MEASURE_SQL, nn, pop_skew, union_all
 from tablelens.operators import analyze as A
 from tablelens.operators import explore as E
@@ -159,6 +161,33 @@ def purchase_spike_severity(spark, data_dir):
     return A.spike_severity(purchases(spark, data_dir), "purchase_amount", "channel", "purchase_id", 2.5)
 
 
+def purchase_overall_spikes(spark, data_dir):
+    """Every purchase whose amount is a spike against the whole log."""
+    return A.all_spikes(purchases(spark, data_dir), "purchase_amount", None, "purchase_id", "purchase_ts")
+
+
+def purchase_long_trends(spark, data_dir):
+    """Trends of the quarterly and the yearly means of purchase amount and quantity."""
+    parts = [A.period_trends(purchases(spark, data_dir), "purchase_ts", ["purchase_amount", "quantity"], freq) for freq in ("quarter", "year")]
+    return parts[0].union(parts[1])
+
+
+def loan_default_drivers(spark, data_dir):
+    """Which loan columns explain most of whether a loan defaults."""
+    df = loans(spark, data_dir).dropDuplicates()
+    token = F.lower(strip_ws(F.col("is_defaulted")))
+    df = df.withColumns({"y": F.when(token.isin(*BOOL_TOKENS), token.isin(*TRUE_TOKENS).cast("int")), "loan_amount": coerce_numeric(F.col("loan_amount"))})
+    df = df.withColumns({c: standardize_text(F.col(c)) for c in LOAN_CATEGORIES})
+    return A.explained_shares(df, "y", ["age", "income", "loan_amount", "credit_score", "debt_ratio", "num_accounts", "interest_rate"], LOAN_CATEGORIES)
+
+
+def listing_categories(spark, data_dir):
+    """Prices, discounts and ratings of the marketplace categories on every level."""
+    df = _load(spark, data_dir, "product_listings").dropDuplicates(["product_id"])
+    df = df.withColumns({c: coerce_numeric(F.col(c)) for c in ("discounted_price", "discount_percentage", "rating", "rating_count")})
+    return A.category_tree_figures(df, "category_path", "discounted_price", "discount_percentage", "rating", "rating_count")
+
+
 def purchase_tiers(spark, data_dir):
     """Quartile tiers of the purchase amount per row."""
     return A.quantile_tiers(purchases(spark, data_dir), "purchase_amount", 4).select("purchase_id", "purchase_amount", "tier")

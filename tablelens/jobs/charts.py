@@ -147,6 +147,11 @@ def monthly_decomposition(spark, data_dir):
     return V.seasonal_decompose(_purchases(spark, data_dir), "purchase_ts", "purchase_amount", 12)
 
 
+def monthly_factors(spark, data_dir):
+    """Monthly purchase totals as trend times season times residual."""
+    return V.seasonal_decompose(_purchases(spark, data_dir), "purchase_ts", "purchase_amount", multiplicative=True)
+
+
 def purchase_series_long(spark, data_dir):
     """Quantity, unit price and amount as one long series."""
     return V.series_long(_purchases(spark, data_dir), "purchase_id", "purchase_ts", ["quantity", "unit_price", "purchase_amount"])

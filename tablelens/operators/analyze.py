@@ -241,14 +241,14 @@ def rare_categories(df: DataFrame, cols: Sequence[str], threshold_pct: float = 2
         "rare_count")
 
 
-def group_zscores(df: DataFrame, value: str, group: str | None, id_col: str, min_values: int = 4) -> DataFrame:
-    """z of each value against its group's mean and sample std (groups with >= ``min_values`` values).
+def group_zscores(df: DataFrame, value: str, group: str | None, *ids: str, min_values: int = 4) -> DataFrame:
+    """z of each value against its group's mean and sample std (groups with >= ``min_values`` values), with the columns ``ids``.
 
     Without ``group``, the whole column is one group.
     """
     groups = [group] if group else []
     v = clean_double(df, value)
-    base = df.where(v.isNotNull() & (F.col(group).isNotNull() if group else F.lit(True))).select(F.col(id_col), *groups, v.alias("value"))
+    base = df.where(v.isNotNull() & (F.col(group).isNotNull() if group else F.lit(True))).select(*ids, *groups, v.alias("value"))
     stats = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
     stats = stats.where((F.col("n") >= min_values) & (F.col("s") > 0))
     # One row per group: broadcast when small, shuffle-joined otherwise (adaptive execution decides).
@@ -266,6 +266,13 @@ def metric_spikes(df: DataFrame, value: str, group: str | None, id_col: str, z:
                        F.when(F.col("z") > 0, "spike_up").otherwise("spike_down").alias("direction"))
 
 
+def all_spikes(df: DataFrame, value: str, group: str | None, *ids: str, z: float = 2.5) -> DataFrame:
+    """Every spike of a metric with its direction; one beyond 1.5 times the threshold is extreme."""
+    found = group_zscores(df, value, group, *ids).where(F.abs("z") > z)
+    return found.select(*ids, "value", F.round("z", 4).alias("z"), F.when(F.col("z") > 0, "spike_up").otherwise("spike_down").alias("direction"),
+                        F.when(F.abs("z") > 1.5 * z, "extreme").otherwise("moderate").alias("severity"))
+
+
 def spike_severity(df: DataFrame, value: str, group: str | None, id_col: str, z: float = 2.5) -> DataFrame:
     """Totals of all spikes: extreme (|z| > 1.5 * threshold), moderate, up and down."""
     zs = group_zscores(df, value, group, id_col).where(F.abs("z") > z)
@@ -394,6 +401,68 @@ def time_trends(df: DataFrame, time_col: str, values: Sequence[str], p_t: float
         sig.alias("significant"))
 
 
+def period_trends(df: DataFrame, time_col: str, values: Sequence[str], freq: str = "quarter", p_t: float = 0.05, min_points: int = 4) -> DataFrame:
+    """Least-squares trend of the mean per ``quarter`` or ``year`` on the days since the end of the first period, with t-test.
+
+    All values share one aggregation by period. With fewer than ``min_points`` periods there is no trend.
+    """
+    months = _FREQ_MONTHS[freq]
+    end = F.date_sub(F.add_months(F.date_trunc(freq, F.col(time_col)), months), 1)
+    periods = df.where(F.col(time_col).isNotNull()).groupBy(end.alias("end")).agg(*[F.avg(clean_double(df, c)).alias(f"m{i}") for i, c in enumerate(values)])
+    means = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("mean")) for i, c in enumerate(values)])
+    points = periods.crossJoin(F.broadcast(periods.agg(F.min("end").alias("first")))).select(F.datediff("end", "first").alias("t"), F.inline(means))
+    lines = points.groupBy("column_name").agg(
+        F.count("mean").cast("int").alias("n_points"), F.regr_slope("mean", "t").alias("slope"), F.regr_r2("mean", "t").alias("r2"))
+    enough = F.col("n_points") >= min_points
+    lines = lines.withColumn("p", F.when(enough, r_p_value(F.signum("slope") * F.sqrt("r2"), F.col("n_points"))))
+    clear = F.coalesce(F.col("p") < p_t, F.lit(False))
+    return lines.select(
+        F.lit(freq).alias("frequency"), "column_name", "n_points", F.when(enough, F.round("slope", 6)).alias("slope"), F.when(enough, F.round("r2", 4)).alias("r_squared"),
+        F.round("p", 6).alias("p_value"),
+        F.when(enough, F.when(clear & (F.col("slope") > 0), "increasing").when(clear & (F.col("slope") < 0), "decreasing").otherwise("flat")).alias("direction"))
+
+
+def explained_shares(df: DataFrame, target: str, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """How much of a numeric target each column explains by itself, ranked: ``(column_name, n, explained, rank)``.
+
+    For a number that is its squared correlation with the target, for a category the share of variance between its groups.
+    NULL, NaN and infinite values are left out column by column; what can't be computed is NULL and comes last.
+    """
+    y = F.col(target).cast("double")
+    df = df.where(y.isNotNull())
+    finite = {c: F.when(F.abs(clean_double(df, c)) < float("inf"), clean_double(df, c)) for c in numbers}
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), finite[c].alias("x")) for c in numbers])
+    spread = F.var_pop("x") * F.var_pop("y")
+    by_number = df.select(y.alias("y"), F.inline(values)).where("x IS NOT NULL").groupBy("column_name").agg(
+        F.count("*").alias("n"), F.when(spread > 0, F.pow(F.covar_pop("x", "y"), F.lit(2)) / spread).alias("explained"))
+    names = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in categories])
+    groups = df.select(y.alias("y"), F.inline(names)).where("value IS NOT NULL").groupBy("column_name", "value").agg(
+        F.count("*").alias("k"), F.avg("y").alias("m"), F.var_pop("y").alias("v"))
+    mean = F.sum(F.col("k") * F.col("m")) / F.sum("k")
+    between = F.sum(F.col("k") * F.col("m") * F.col("m")) - F.sum("k") * mean * mean
+    within = F.sum(F.col("k") * F.col("v"))
+    by_group = groups.groupBy("column_name").agg(F.sum("k").alias("n"), F.when(between + within > 0, between / (between + within)).alias("explained"))
+    found = by_number.union(by_group).withColumn("explained", F.when(~F.isnan("explained"), F.col("explained")))
+    columns = df.sparkSession.createDataFrame([(c,) for c in [*numbers, *categories]], "column_name string")
+    found = columns.join(found, "column_name", "left").na.fill(0, ["n"])  # a row per column
+    return found.withColumn("rank", F.row_number().over(Window.orderBy(F.col("explained").desc_nulls_last(), "column_name")))
+
+
+def category_tree_figures(df: DataFrame, path: str, price: str, discount: str, rating: str, weight: str, separator: str = "|") -> DataFrame:
+    """Compare the categories of a hierarchy on every level; a row counts for its own category and for each one above it."""
+    levels = F.split(F.col(path), F.lit("\\" + separator))
+    rows = df.select(F.col(price).alias("price"), F.col(discount).alias("discount"), F.col(rating).alias("rating"), F.when(F.col(rating).isNotNull(), F.col(weight)).alias("weight"),
+                     F.explode(F.transform(F.sequence(F.lit(1), F.size(levels)), lambda k: F.struct(F.array_join(F.slice(levels, 1, k), separator).alias("category"), k.alias("depth")))).alias("at"))
+    rows = rows.select("at.*", "price", "discount", "rating", "weight")
+    figures = rows.groupBy("category", "depth").agg(
+        F.count("*").alias("listings"), F.avg("price").alias("mean_price"), F.avg("discount").alias("mean_discount"),
+        F.when(F.sum("weight") != 0, F.sum(F.col("rating") * F.col("weight")) / F.sum("weight")).alias("mean_rating"))
+    medians = quantiles_wide(rows, ["category"], {"median_price": 0.5}, "price")
+    order = Window.partitionBy("depth").orderBy(F.col("mean_price").desc_nulls_last(), "category")
+    return figures.join(medians, "category", "left").select(
+        "category", "depth", "listings", "mean_price", "median_price", "mean_discount", "mean_rating", F.row_number().over(order).alias("price_rank"))
+
+
 def growth_momentum(df: DataFrame, time_col: str, value: str, split_share: float = 0.75) -> DataFrame:
     """Average month-over-month change of monthly means and acceleration of the last quarter of the series.
 

@@ -355,9 +355,11 @@ def _fill_ends(trend: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def seasonal_decompose(df: DataFrame, date: str, value: str, period: int = 12) -> DataFrame:
-    """Additive decomposition of the monthly totals: centred moving-average trend with linear ends,
-    centred seasonal means by position, residual. The monthly series (one row per month) is small and
+def seasonal_decompose(df: DataFrame, date: str, value: str, period: int = 12, multiplicative: bool = False) -> DataFrame:
+    """Decomposition of the monthly totals: centred moving-average trend with linear ends, seasonal means by position, residual.
+
+    The parts add up to the totals and the seasonal ones to 0; ``multiplicative`` parts multiply to the totals and the seasonal
+    factors average 1, which needs two whole periods of totals above 0. The monthly series (one row per month) is small and
     decomposed on the driver after Spark aggregates the rows."""
     v = clean_double(df, value)
     monthly = (df.where(F.col(date).isNotNull() & v.isNotNull())
@@ -375,11 +377,13 @@ def seasonal_decompose(df: DataFrame, date: str, value: str, period: int = 12) -
     for t in range(half, n - half):
         trend[t] = float(np.dot(w, y[t - half:t + half + 1]))
     trend = _fill_ends(trend, period - 1)
-    detr = y - trend
+    if multiplicative and (n < 2 * period or (y <= 0).any()):
+        raise ValueError(f"a multiplicative decomposition needs {2 * period} months with totals above 0")
+    detr = y / trend if multiplicative else y - trend
     seas_pos = np.array([np.nanmean(detr[i::period]) if len(detr[i::period]) else np.nan for i in range(period)])
-    seas_pos = seas_pos - np.nanmean(seas_pos)
+    seas_pos = seas_pos / np.nanmean(seas_pos) if multiplicative else seas_pos - np.nanmean(seas_pos)
     seasonal = np.array([seas_pos[t % period] for t in range(n)])
-    resid = y - trend - seasonal
+    resid = y / (trend * seasonal) if multiplicative else y - trend - seasonal
     data = [(starts[t], float(y[t]), float(trend[t]), float(seasonal[t]), float(resid[t])) for t in range(n)]
     return df.sparkSession.createDataFrame(data, "period_start date, observed double, trend double, seasonal double, residual double")
 
