@@ -178,3 +178,10 @@ def title_case(c: Column) -> Column:
 
 def null_if_nonfinite(c: Column) -> Column:
     return F.when(F.isnan(c) | c.isin(float("inf"), float("-inf")), F.lit(None).cast("double")).otherwise(c)
+
+
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over the rows that have both values; NULL if either does not vary."""
+    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    spread = F.stddev_pop(a) * F.stddev_pop(b)
+    return F.when(spread > 0, F.covar_pop(a, b) / spread)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.expressions import clean_double
+from tablelens.functions.expressions import clean_double, correlation
 from tablelens.session import work_path
 
 DEFAULT_BUCKETS = 64
@@ -200,7 +200,7 @@ def pairwise_rank_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]])
     rx = vr.where(F.col("side") == "x").select("_p", F.col("value").alias("x"), F.col("r").alias("rx"))
     ry = vr.where(F.col("side") == "y").select("_p", F.col("value").alias("y"), F.col("r").alias("ry"))
     j = rows.join(rx, ["_p", "x"]).join(ry, ["_p", "y"])
-    agg = j.groupBy("_p").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("pearson"), F.corr("rx", "ry").alias("spearman"))
+    agg = j.groupBy("_p").agg(F.count(F.lit(1)).alias("n"), correlation(F.col("x"), F.col("y")).alias("pearson"), correlation(F.col("rx"), F.col("ry")).alias("spearman"))
     names_a = F.array(*[F.lit(a) for a, _ in pairs])
     names_b = F.array(*[F.lit(b) for _, b in pairs])
 

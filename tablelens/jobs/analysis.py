@@ -9,6 +9,7 @@ from tablelens.functions.expressions import BOOL_TOKENS, TRUE_TOKENS, coerce_num
 from tablelens.jobs.sqltext import PURCHASE_MEASURE_SQL, nn, pop_skew, union_all
 from tablelens.operators import analyze as A
 from tablelens.operators import explore as E
+from tablelens.operators.bundles import exploration_figures
 from tablelens.session import table_path
 from tablelens.sources.readers import read_table
 
@@ -161,6 +162,11 @@ def purchase_spike_severity(spark, data_dir):
     return A.spike_severity(purchases(spark, data_dir), "purchase_amount", "channel", "purchase_id", 2.5)
 
 
+def purchase_exploration(spark, data_dir):
+    """The whole exploratory analysis of the purchase log, a row per figure."""
+    return exploration_figures(purchases(spark, data_dir), PURCHASE_MEASURES, ["gender", "region", "channel"])
+
+
 def purchase_overall_spikes(spark, data_dir):
     """Every purchase whose amount is a spike against the whole log."""
     return A.all_spikes(purchases(spark, data_dir), "purchase_amount", None, "purchase_id", "purchase_ts")

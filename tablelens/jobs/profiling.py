@@ -11,6 +11,7 @@ from tablelens.jobs.sqltext import (
     union_all,
 )
 from tablelens.operators import profile as P
+from tablelens.operators.bundles import profile_figures
 from tablelens.session import table_path
 from tablelens.sources.readers import read_parquet_ordered, read_table
 
@@ -55,6 +56,11 @@ def loan_datetime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_datetime(load(spark, data_dir, "loan_book"), PROFILE_NOW)
 
 
+def loan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole data-quality profile of the loan book, a row per figure."""
+    return profile_figures(load(spark, data_dir, "loan_book"), PROFILE_NOW)
+
+
 def loan_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning flags raised on the loan book."""
     return P.quality_flags(spark.read.parquet(table_path(data_dir, "loan_book")))

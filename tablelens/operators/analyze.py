@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.expressions import clean_double, coerce_numeric, is_string, require_columns
+from tablelens.functions.expressions import clean_double, coerce_numeric, correlation, is_string, require_columns
 from tablelens.functions.ranks import (
     column_percentiles, pairwise_rank_correlations, quantiles_wide, rank_columns, to_long, value_ranks,
 )
@@ -388,7 +388,7 @@ def time_trends(df: DataFrame, time_col: str, values: Sequence[str], p_t: float
         t = m.join(F.broadcast(first.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k")).select(
             F.datediff("period_end", "f").cast("double").alias("t"), "mean")
         parts.append(t.agg(F.count(F.lit(1)).cast("int").alias("n_points"), F.regr_slope("mean", "t").alias("slope"),
-                           F.regr_r2("mean", "t").alias("r2"), F.corr("mean", "t").alias("r")).select(
+                           F.regr_r2("mean", "t").alias("r2"), correlation(F.col("mean"), F.col("t")).alias("r")).select(
             F.lit(c).alias("column_name"), "*"))
     res = _union(parts)
     ok = F.col("n_points") >= min_points

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.density import densities
-from tablelens.functions.expressions import clean_double, require_columns
+from tablelens.functions.expressions import clean_double, correlation, require_columns
 from tablelens.functions.ranks import column_percentiles, quantiles_wide, to_long
 from tablelens.functions.special import f_sf_udf, norm_ppf, r_p_value, t_ppf
 
@@ -189,7 +189,7 @@ def regression_line(df: DataFrame, x: str, y: str) -> DataFrame:
     """OLS slope / intercept, Pearson r and its p-value over complete pairs."""
     base = df.select(clean_double(df, x).alias("x"), clean_double(df, y).alias("y")).na.drop("any")
     a = base.agg(F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-                 F.corr("x", "y").alias("r"))
+                 correlation(F.col("x"), F.col("y")).alias("r"))
     ok = (F.col("n") >= 3) & F.col("slope").isNotNull()
     r = F.when(ok & ~F.isnan("r"), F.col("r"))
     return a.select("n", F.when(ok, F.col("slope")).alias("slope"), F.when(ok, F.col("intercept")).alias("intercept"),

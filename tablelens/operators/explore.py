@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.expressions import NUMERIC_TYPES, TIME_TYPES, clean_double, require_columns
+from tablelens.functions.expressions import NUMERIC_TYPES, TIME_TYPES, clean_double, correlation, require_columns
 from tablelens.functions.ranks import quantiles_wide, to_long
 from tablelens.functions.stats import column_moments
 
@@ -143,7 +143,7 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str], listwise: bool = F
     for i, j in pairs:
         a, b = F.col(f"c{i}"), F.col(f"c{j}")
         both = a.isNotNull() & b.isNotNull()
-        aggs += [F.corr(F.when(both, a), F.when(both, b)).alias(f"r{i}_{j}"), F.count_if(both).alias(f"n{i}_{j}")]
+        aggs += [correlation(a, b).alias(f"r{i}_{j}"), F.count_if(both).alias(f"n{i}_{j}")]
     wide = base.agg(*aggs)
     return _inline(wide, [
         F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.lit(i).alias("i"), F.lit(j).alias("j"),
