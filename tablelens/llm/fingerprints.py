@@ -45,7 +45,11 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     bins = np.full(len(texts) * BINS, EMPTY, dtype=np.uint64)
     place = np.repeat(np.arange(len(texts)), counts) * BINS + (hashes >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
     np.minimum.at(bins, place, hashes)
-    low = (densify(bins.reshape(-1, BINS)) & np.uint64(2**BITS - 1)).astype(np.uint8)
+    bins = bins.reshape(-1, BINS)
+    borrowed = bins == EMPTY
+    bins = densify(bins)
+    bins = np.where(borrowed, mix(bins + np.arange(BINS, dtype=np.uint64)), bins)  # else all bins with one donor agree by the same chance
+    low = (bins & np.uint64(2**BITS - 1)).astype(np.uint8)
     packed = np.packbits(np.unpackbits(low[:, :, None], axis=2, bitorder="little", count=BITS).reshape(len(texts), -1), axis=1)
     return [p.tobytes().hex() if n else "" for p, n in zip(packed, counts, strict=True)]
 

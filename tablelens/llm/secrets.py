@@ -73,10 +73,12 @@ def spans_of(text: str | None, allowed: re.Pattern) -> list[dict]:
         return []
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = [x[1:] for x in found]
+    known, at, reach = sorted(x[1:] for x in found), 0, 0
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
-        if not any(s <= a and b <= e for s, e in known) and not allowed.fullmatch(m[0]) and is_random(m[0]):
+        while at < len(known) and known[at][0] <= a:  # how far spans that begin up to here go
+            at, reach = at + 1, max(reach, known[at][1])
+        if reach < b and not allowed.fullmatch(m[0]) and is_random(m[0]):
             found.append(("entropy", a, b))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [{"kind": k, "start": a, "end": b} for k, a, b in found]
