@@ -1,7 +1,7 @@
 """Cleaning jobs over the uploaded tables: each takes ``(spark, data_dir)`` and returns the cleaned rows.
 
-The cleaning log of each step is available from the operator (``tablelens.operators.clean``);
-these jobs return the table a user continues with.
+The jobs return the table a user continues with. What a step has filled, removed, changed or flagged is written beside it, to
+a ``cleaning-log`` in the shared work folder.
 """
 
 from __future__ import annotations
@@ -21,21 +21,29 @@ def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table))
 
 
+def write_log(spark: SparkSession, log: DataFrame) -> None:
+    """Keep the log of one cleaning step in the work folder."""
+    log.coalesce(1).write.parquet(work_path(spark, "cleaning-log"))
+
+
 def loans_fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, interest rate and credit score with missing values replaced by the column mean."""
-    df, _ = C.fill_missing(_load(spark, data_dir, "loan_book"), "mean", ["age", "interest_rate", "credit_score"])
+    df, log = C.fill_missing(_load(spark, data_dir, "loan_book"), "mean", ["age", "interest_rate", "credit_score"])
+    write_log(spark, log)
     return df.select("loan_id", "age", "interest_rate", "credit_score")
 
 
 def loans_fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit score and debt ratio with missing values replaced by the exact median."""
-    df, _ = C.fill_missing(_load(spark, data_dir, "loan_book"), "median", ["credit_score", "debt_ratio"])
+    df, log = C.fill_missing(_load(spark, data_dir, "loan_book"), "median", ["credit_score", "debt_ratio"])
+    write_log(spark, log)
     return df.select("loan_id", "credit_score", "debt_ratio")
 
 
 def loans_fill_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment status and state with NULLs replaced by the most frequent value."""
-    df, _ = C.fill_missing(_load(spark, data_dir, "loan_book"), "mode", ["employment_status", "state"])
+    df, log = C.fill_missing(_load(spark, data_dir, "loan_book"), "mode", ["employment_status", "state"])
+    write_log(spark, log)
     return df.select("loan_id", "employment_status", "state")
 
 
@@ -45,13 +53,15 @@ ARRIVAL_ORDER = ("received_at", "purchase_id")
 
 def purchases_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income filled with the last earlier present value in arrival order."""
-    df, _ = C.fill_missing(_load(spark, data_dir, "purchase_log"), "ffill", ["income"], order_by=ARRIVAL_ORDER)
+    df, log = C.fill_missing(_load(spark, data_dir, "purchase_log"), "ffill", ["income"], order_by=ARRIVAL_ORDER)
+    write_log(spark, log)
     return df.select("purchase_id", "received_at", "income")
 
 
 def purchases_fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price filled with the next later present value in arrival order."""
-    df, _ = C.fill_missing(_load(spark, data_dir, "purchase_log"), "bfill", ["unit_price"], order_by=ARRIVAL_ORDER)
+    df, log = C.fill_missing(_load(spark, data_dir, "purchase_log"), "bfill", ["unit_price"], order_by=ARRIVAL_ORDER)
+    write_log(spark, log)
     return df.select("purchase_id", "received_at", "unit_price")
 
 
@@ -65,7 +75,8 @@ def roster_fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans with both income and credit score present."""
-    df, _ = C.fill_missing(_load(spark, data_dir, "loan_book"), "drop_rows", ["income", "credit_score"])
+    df, log = C.fill_missing(_load(spark, data_dir, "loan_book"), "drop_rows", ["income", "credit_score"])
+    write_log(spark, log)
     return df.select("loan_id", "customer_id", "income", "credit_score")
 
 
@@ -87,7 +98,8 @@ def loans_missing_after_mode_fill(spark: SparkSession, data_dir: str) -> DataFra
 def loans_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loan id: the first one in file order."""
     df = read_parquet_ordered(spark, table_path(data_dir, "loan_book"))
-    out, _ = C.dedupe(df, ["loan_id"], keep="first", order_by="_pos")
+    out, log = C.dedupe(df, ["loan_id"], keep="first", order_by="_pos")
+    write_log(spark, log)
     return out.select("loan_id", "loan_amount", "credit_score")
 
 
@@ -99,13 +111,15 @@ def referrals_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate counts of the loan book (all columns, keep first), without removing anything."""
-    report, _ = C.duplicate_report(_load(spark, data_dir, "loan_book"), keep="first")
+    report, sample = C.duplicate_report(_load(spark, data_dir, "loan_book"), keep="first")
+    sample.write.parquet(work_path(spark, "duplicate-sample"))
     return report
 
 
 def loans_iqr_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 IQR outlier flags for credit score and interest rate."""
-    df, _ = C.detect_outliers(_load(spark, data_dir, "loan_book"), ["credit_score", "interest_rate"], "iqr", "flag")
+    df, log = C.detect_outliers(_load(spark, data_dir, "loan_book"), ["credit_score", "interest_rate"], "iqr", "flag")
+    write_log(spark, log)
     return df.select("loan_id", "credit_score", "interest_rate", "credit_score_outlier", "interest_rate_outlier")
 
 
@@ -129,7 +143,8 @@ def purchases_zscore_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that are not IQR outliers in amount or unit price."""
-    df, _ = C.detect_outliers(_load(spark, data_dir, "purchase_log"), ["purchase_amount", "unit_price"], "iqr", "remove")
+    df, log = C.detect_outliers(_load(spark, data_dir, "purchase_log"), ["purchase_amount", "unit_price"], "iqr", "remove")
+    write_log(spark, log)
     return df.select("purchase_id", "purchase_amount", "unit_price")
 
 
@@ -163,13 +178,15 @@ def loans_downcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_standardize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes lower-cased, trimmed, white space collapsed."""
-    df, _ = C.standardize_text_columns(_load(spark, data_dir, "loan_book"), ["notes"])
+    df, log = C.standardize_text_columns(_load(spark, data_dir, "loan_book"), ["notes"])
+    write_log(spark, log)
     return df.select("loan_id", "notes")
 
 
 def roster_title_case_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names trimmed and in title case."""
-    df, _ = C.standardize_text_columns(_load(spark, data_dir, "customer_roster"), ["city"], title=True)
+    df, log = C.standardize_text_columns(_load(spark, data_dir, "customer_roster"), ["city"], title=True)
+    write_log(spark, log)
     return df.select("customer_id", "city")
 
 
