@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame
 from tablelens.llm.batches import batch_pieces
 
 #: Memory for the words, with the marks around them, that one task holds; the cache starts anew beyond it, which changes no result.
-CACHE_BYTES = 64_000_000
+CACHE_BYTES = 32_000_000
 #: What Python needs for a cached word and its ids besides their letters and numbers.
 ENTRY_BYTES = 200
 #: Text encoded together; each different word in it is looked up once.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 2_000_000
 #: White space to Python but not to the vocabulary's patterns.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 NO_RANK = np.iinfo(np.int32).max

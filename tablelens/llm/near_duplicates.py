@@ -102,7 +102,10 @@ def members_of(bag: bytes) -> np.ndarray:
 
 
 def frequencies(bags_of: DataFrame) -> np.ndarray:
-    """How often the runs of each class (the first bits of the hash) come up."""
+    """How often the runs of each class (the first bits of the hash) come up, as a small number that grows with the count.
+
+    It only has to put runs in one order for all bags, so an eighth of a doubling is fine enough and a byte holds it.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
@@ -113,8 +116,8 @@ def frequencies(bags_of: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["class", "n"])
 
     counted = bags_of.select("bag").mapInArrow(rows, "class int, n bigint").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-    out[counted.column("class").to_numpy()] = counted.column("n").to_numpy()
+    out = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint8)
+    out[counted.column("class").to_numpy()] = np.minimum(255, 8 * np.log2(counted.column("n").to_numpy() + 1.0))
     return out
 
 
