@@ -25,6 +25,9 @@ NA_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Holds the text of records that do not fit, beside the columns of a file.
+RECORD = "__record"
+
 _INT_RE = r"^[+-]?[0-9]+$"
 _NUM_RE = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)$"
 _ISO_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
@@ -72,27 +75,64 @@ def _file_window():
     return Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _na_to_null(c: str) -> Column:
+def missing_to_null(c: str) -> Column:
+    """A text column with missing-value tokens as NULL."""
     return F.when(F.col(c).isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c))
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
-    """Read delimited text with a header row into typed columns.
+def _outside_quotes(record: Column, sep: str) -> Column:
+    """The record without its quoted fields; a quote is left only where a field is not closed or not quoted as a whole."""
+    mark = r"\t" if sep == "\t" else sep
+    return F.regexp_replace(F.replace(record, F.lit('""'), F.lit("")), f'(?<![^{mark}\\r\\n])"[^"]*"(?![^{mark}\\r\\n])', "")
 
-    Missing-value tokens become NULL. A column whose values are all whole
-    numbers becomes bigint, else all numbers double, else all true/false (any
-    case) boolean, else it stays text. Quoted fields may hold separators,
-    quotes and line breaks (``multiline``); white space is kept as written.
+
+def field_count(record: Column, sep: str) -> Column:
+    """Number of fields in the text of one record."""
+    return F.size(F.split(_outside_quotes(record, sep), r"\t" if sep == "\t" else f"[{sep}]", -1))
+
+
+def _lines_are_records(spark: SparkSession, path: str, sep: str) -> bool:
+    """Whether no quoted field holds a line break and no line is blank but for white space, so that lines can be read apart."""
+    line = F.regexp_replace("value", r"\r\z", "")
+    unclear = F.contains(_outside_quotes(line, sep), F.lit('"')) | F.contains(line, F.lit("\r")) | line.rlike(r"^[\x00-\x20]+$")
+    return spark.read.text(path, lineSep="\n").where(unclear).isEmpty()
+
+
+def delimited_text(spark: SparkSession, path: str, sep: str = ",", multiline: bool | None = None) -> DataFrame:
+    """The fields of delimited text with a header row, all as text, white space as written.
+
+    The further column ``__record`` holds the whole text of records that have more or fewer fields than the header, and is
+    NULL for all others. Files are split between tasks unless a quoted field holds a line break (``multiline``; found out
+    from the lines when not given).
     """
-    raw = (
+    if multiline is None:
+        multiline = not _lines_are_records(spark, path, sep)
+    reader = (
         spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
         .option("multiLine", multiline).option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None).option("emptyValue", "")
-        .option("mode", "PERMISSIVE").csv(path)
+        .option("nullValue", None).option("emptyValue", "").option("mode", "PERMISSIVE")
     )
-    cols = raw.columns
-    strings = raw.select([_na_to_null(c).alias(c) for c in cols])
+    fields = [T.StructField(c, T.StringType()) for c in [*reader.csv(path).columns, RECORD]]
+    return reader.option("columnNameOfCorruptRecord", RECORD).schema(T.StructType(fields)).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool | None = None) -> DataFrame:
+    """Read delimited text with a header row into typed columns.
+
+    Missing-value tokens become NULL. A column whose values are all whole
+    numbers becomes bigint, else all numbers double, else all true/false (any
+    case) boolean, else it stays text. Quoted fields may hold separators,
+    quotes and line breaks; white space is kept as written. Fields that a
+    record lacks at its end are NULL; a record with more fields than the header
+    is an error (``batch.load_batch`` sets such records aside instead).
+    """
+    raw = delimited_text(spark, path, sep, multiline)
+    cols = [c for c in raw.columns if c != RECORD]
+    surplus = F.col(RECORD).isNotNull() & (field_count(F.col(RECORD), sep) > len(cols))
+    message = F.concat(F.lit(f"{path}: more than {len(cols)} fields in the record "), F.col(RECORD))
+    first = F.when(surplus, F.raise_error(message)).otherwise(missing_to_null(cols[0]))
+    strings = raw.select(first.alias(cols[0]), *[missing_to_null(c).alias(c) for c in cols[1:]])
     return strings.select([_typed(c, t).alias(c) for c, t in infer_text_types(strings).items()])
 
 
@@ -124,6 +164,19 @@ def infer_text_types(df: DataFrame) -> dict[str, str]:
     return types
 
 
+def text_as(text: Column, kind: T.DataType) -> Column:
+    """Text as a value of the given type; NULL where it is none."""
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.BooleanType):
+        return F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")
+    if isinstance(kind, T.IntegralType):
+        return F.when(text.rlike(_INT_RE), text.try_cast(kind))
+    if isinstance(kind, T.FractionalType):
+        return F.when(text.rlike(_NUM_RE), text.try_cast(kind))
+    return text.try_cast(kind)
+
+
 def _typed(c: str, t: str) -> Column:
     col = F.col(c)
     if t == "bigint":
