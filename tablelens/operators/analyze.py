@@ -214,9 +214,10 @@ def statistical_outliers(df: DataFrame, cols: Sequence[str], id_col: str, method
         b = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"),
                                             F.stddev_pop("value").alias("s")).where((F.col("n") >= min_values) & (F.col("s") > 0))
         hits = long.join(F.broadcast(b), "column_name").withColumn("z", (F.col("value") - F.col("m")) / F.col("s")).where(F.abs("z") > z)
-    cw = Window.partitionBy("column_name")
-    hits = hits.join(F.broadcast(rows.withColumn("_k", F.lit(1))), F.lit(1) == F.col("_k"))
-    cnt = F.count(F.lit(1)).over(cw)
+    # One row per column: counted before the shuffle, so that no task gathers all outliers of a column.
+    totals = hits.groupBy("column_name").agg(F.count(F.lit(1)).alias("_hits")).crossJoin(F.broadcast(rows))
+    hits = hits.join(F.broadcast(totals), "column_name")
+    cnt = F.col("_hits")
     pct = F.round(cnt * 100.0 / F.col("_rows"), 2)
     if method == "iqr":
         return hits.select("column_name", F.col(id_col), "value", F.round("lo", 4).alias("lower"), F.round("hi", 4).alias("upper"),

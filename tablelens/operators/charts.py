@@ -691,8 +691,9 @@ def outlier_points(df: DataFrame, cols: Sequence[str], key: str, method: str = "
     else:
         b = long.groupBy("column_name").agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("s"))
         hits = long.join(F.broadcast(b), "column_name").where(F.abs(F.col("value") - F.col("m")) > threshold * F.col("s"))
-    w = Window.partitionBy("column_name")
-    return hits.select("column_name", F.col(key), "value", F.count(F.lit(1)).over(w).alias("count"))
+    # One row per column: counted before the shuffle, so that no task gathers all outliers of a column.
+    totals = hits.groupBy("column_name").agg(F.count(F.lit(1)).alias("count"))
+    return hits.join(F.broadcast(totals), "column_name").select("column_name", key, "value", "count")
 
 
 def require(df: DataFrame, cols: Sequence[str]) -> None:
