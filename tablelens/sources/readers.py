@@ -192,7 +192,8 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON array document or JSON lines; columns keep the key order of the first record.
 
     Nested objects become compact JSON text (null fields kept), and text
-    columns whose values are all ISO timestamps become ``timestamp_ntz``.
+    columns whose values are all ISO timestamps become ``timestamp_ntz``. A
+    broken record is an error.
     """
     head = (
         spark.read.text(path).where(F.trim("value") != "").limit(1)
@@ -210,6 +211,8 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     order = list(head["keys"] or [])
     reader = spark.read.option("multiLine", is_array).option("allowNonNumericNumbers", True)
     df = reader.json(path)
+    if "_corrupt_record" in df.columns and "_corrupt_record" not in order:  # added by Spark only where a record is broken
+        raise ValueError(f"{path} holds records that are not valid JSON; batch.load_batch sets such lines aside")
     cols = [c for c in order if c in df.columns] + [c for c in df.columns if c not in order and c != "_corrupt_record"]
     df = df.select(*cols)
     out = []

@@ -56,3 +56,11 @@ def test_files_read_by_line_and_as_a_whole_agree(spark, tmp_path, rows):
 def test_lines_of_tabs_are_rows(spark, tmp_path):
     path = _write(tmp_path / "t.tsv", "p\tq\n\t\n1\t2\n")
     assert sorted(map(tuple, read_table(spark, path).collect()), key=str) == [(1, 2), (None, None)]
+
+
+def test_broken_json_is_an_error(spark, tmp_path):
+    # Made up for the test: the second record is cut off.
+    for name, text in (("a.jsonl", '{"a":1}\n{"a":2\n'), ("b.json", '[{"a":1},{"a":2]')):
+        with pytest.raises(ValueError, match="not valid JSON"):
+            read_table(spark, _write(tmp_path / name, text))
+    assert read_table(spark, _write(tmp_path / "c.jsonl", '{"a":1}\n\n{"a":null}\n')).count() == 2
