@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
 
 import numpy as np
 import pandas as pd
@@ -138,6 +139,17 @@ def test_forward_and_backward_fill_across_buckets(spark):
     assert counts["still_missing"] == 3
 
 
+def test_backward_fill_of_a_long_stretch_takes_linear_time(spark):
+    rows = 100_000
+    df = spark.range(rows).withColumn("v", F.when(F.col("id") % 3 == 2, F.col("id").cast("double")))
+    begun = time.monotonic()
+    out, _ = ordered.fill_along(df, ["v"], ["id"], forward=False, buckets=1)
+    got = out.toPandas().sort_values("id")["v"].to_numpy()
+    assert time.monotonic() - begun < 30  # minutes if every row looks through all that follow
+    ids = np.arange(rows)
+    np.testing.assert_array_equal(got, np.where(ids < rows - 1, ids + 2 - ids % 3, np.nan))
+
+
 def test_moving_averages_across_buckets(spark):
     pdf = _series(300, seed=5)
     df = spark.createDataFrame(pdf).withColumn("t", F.col("t").cast("timestamp_ntz"))
