@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.functions.expressions import coerce_numeric, parse_date_text, standardize_text, title_case
-from tablelens.functions.ranks import exact_quantiles, to_long, value_ranks
+from tablelens.functions.ranks import exact_quantiles, rank_columns, to_long, value_ranks
 from tablelens.operators import analyze, charts, clean, explore, ordered, profile
+from tablelens.operators.text import fuzzy_standardize
 from tablelens.sources.readers import read_table
 from tablelens.sources.upload import json_safe
 
@@ -283,3 +284,21 @@ def test_spikes_of_a_whole_column(spark):
     rows = analyze.metric_spikes(df, "v", None, "id").collect()
     assert [(r["rank"], r["id"], r["value"], r["direction"]) for r in rows] == [(1, 99, 500.0, "spike_up")]
     assert analyze.spike_severity(df, "v", None, "id").first()["total"] == 1
+
+
+@pytest.mark.parametrize("step", ["codes", "spellings", "ranks"])
+def test_rows_with_a_frequent_value_stay_spread_over_tasks(spark, step):
+    rows, kinds = 40_000, ["Retired", "retired", "Student"]
+    df = spark.range(0, rows, 1, 8).select("id", F.element_at(F.array(*map(F.lit, kinds)), F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 2 + 2).cast("int")).alias("kind"),
+                                           (F.col("id") % 10 < 8).cast("double").alias("size"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # a plan that hopes for a small table deals the rows by value
+    try:
+        out = {"codes": lambda: clean.label_encode(df, "kind"), "spellings": lambda: fuzzy_standardize(df, "kind", ["Retired", "Student"])[0],
+               "ranks": lambda: rank_columns(df, ["size"])}[step]()
+        per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == rows and max(per_task) == rows / 8
