@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablelens.jobs import analysis as A
 from tablelens.jobs import charts as V
@@ -18,6 +19,7 @@ from tablelens.jobs import cleaning as C
 from tablelens.jobs import models as M
 from tablelens.jobs import profiling as P
 from tablelens.jobs import retrieval as R
+from tablelens.operators import models as forests
 from tablelens.operators.retrieve import split_text
 from tablelens.operators.text import lcs_length, token_sort_score
 
@@ -80,6 +82,21 @@ def test_random_forest_importance_acceptance(spark, sf_mid):
     assert list(out.sort_values("rank")["importance"]) == sorted(out["importance"], reverse=True)
 
 
+def test_forest_training_rows_are_dealt_evenly(spark, monkeypatch):
+    per_task = []
+
+    class Forest(forests.RandomForestRegressor):
+        def fit(self, dataset, params=None):
+            per_task.extend(r["count"] for r in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(forests, "RandomForestRegressor", Forest)
+    monkeypatch.setattr(forests, "TRAINING_ROWS", 500)
+    rows = spark.range(0, 4000, 1, 1).select(F.rand(1).alias("x"), (F.col("id") % 2).cast("double").alias("y"))
+    forests.random_forest_importance(rows, "y", ["x"], trees=2, depth=2)
+    assert per_task == [500] * 8
+
+
 def test_isolation_forest_acceptance(spark, sf_mid, purchases):
     out = M.purchase_isolation_flags(spark, sf_mid).toPandas()
     feats = ["purchase_amount", "quantity", "unit_price"]
