@@ -84,6 +84,20 @@ def test_merged_summaries_keep_every_frequent_key():
     assert {k for k, n in true.items() if n >= 150} <= set(kept[estimate + lost >= 150].tolist())
 
 
+def test_frequent_phrases_are_written_out_by_one_of_the_blocks_that_hold_them():
+    import numpy as np
+    import pyarrow as pa
+
+    held = {block: [7, 2**62, *([900] if block < 10 else []), *([2**40 + block] if block % 2 else [])] for block in range(50)}
+    table = pa.Table.from_pylist([
+        {"block": block, "part": 3, "keys": collocations.pack(np.diff(sorted(keys), prepend=0), 8), "counts": collocations.pack(np.full(len(keys), 2))}
+        for block, keys in held.items()], collocations.COUNTED)
+    found = [(block, key, n) for block, _, keys, counts in (row.values() for row in collocations.frequent_phrases(table, 20).to_pylist())
+             for key, n in zip(collocations.unpack_keys(keys, 8).tolist(), collocations.unpack(counts, 8).tolist(), strict=True)]
+    assert sorted((key, n) for _, key, n in found) == [(7, 100), (900, 20), (2**62, 100)]
+    assert all(key in held[block] for block, key, _ in found)
+
+
 def expected_tree(leaves: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
     """Root of a tree and, for every leaf, what stands left and right of its ancestors."""
     proofs, nodes, at = [[] for _ in leaves], leaves, list(range(len(leaves)))
